@@ -1,0 +1,40 @@
+"""Every job by name, as a function of (spark, root folder), and the reference
+SQL of the jobs that have one."""
+
+from __future__ import annotations
+
+from voltlake.plans import dimensions, facts, reference_sql, summaries
+
+JOBS = {
+    "dim_vehicle_initial": dimensions.run_dim_vehicle_initial,
+    "dim_vehicle_daily": dimensions.run_dim_vehicle_daily,
+    "dim_vehicle_replay": dimensions.run_dim_vehicle_replay,
+    "dim_vehicle_as_of": dimensions.run_dim_vehicle_as_of,
+    "dim_user_initial": dimensions.run_dim_user_initial,
+    "dim_user_daily": dimensions.run_dim_user_daily,
+    "dim_charging_pile": dimensions.run_dim_charging_pile,
+    "dim_fault_code": dimensions.run_dim_fault_code,
+    "dim_region": dimensions.run_dim_region,
+    "fact_running": facts.run_fact_running,
+    "fact_behavior": facts.run_fact_behavior,
+    "fact_battery_cell": facts.run_fact_battery_cell,
+    "fact_battery_extreme": facts.run_fact_battery_extreme,
+    "fact_charge_monitor": facts.run_fact_charge_monitor,
+    "fact_charge_session": facts.run_fact_charge_session,
+    "fact_alarm": facts.run_fact_alarm,
+    "fact_workorder": facts.run_fact_workorder,
+    "fact_complaint": facts.run_fact_complaint,
+    "accident_latest": facts.run_accident_latest,
+    "change_history": facts.run_change_history,
+    "link_session_samples": facts.run_link_session_samples,
+    "vehicle_running_1d": summaries.run_vehicle_running_1d,
+}
+
+REFERENCE_SQL = {
+    "dim_vehicle_replay": reference_sql.DIM_VEHICLE_REPLAY_SQL,
+    "dim_vehicle_initial": reference_sql.DIM_VEHICLE_INITIAL_SQL,
+    "dim_vehicle_as_of": reference_sql.DIM_VEHICLE_AS_OF_SQL,
+    "fact_running": reference_sql.FACT_RUNNING_SQL,
+    "fact_battery_cell": reference_sql.FACT_BATTERY_CELL_SQL,
+    "vehicle_running_1d": reference_sql.VEHICLE_RUNNING_1D_SQL,
+}

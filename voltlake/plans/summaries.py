@@ -58,7 +58,7 @@ def running_steps(running: DataFrame, *, max_gap_sec: int = config.MAX_GAP_SEC,
     by hour (see :mod:`voltlake.operators.ordered`), so a vehicle reporting at
     a very high rate does not land in a single task.
     """
-    order = ["collect_time", "odometer_km", "vehicle_status", "speed"]
+    order = ["collect_time", "odometer_km", "vehicle_status", "speed", "run_mode"]
     r = with_neighbour(running, ["vin", "dt"], order,
                        ["odometer_km", "vehicle_status", "collect_time"],
                        time_split(F.col("collect_time"), split_sec),
