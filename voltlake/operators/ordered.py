@@ -83,3 +83,21 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = local.join(offsets, on=[*keys, _SPLIT], how="left")
     return (joined.withColumn(out, F.col(out) + F.col("_off"))
             .drop("_off", _SPLIT))
+
+
+def rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str,
+              split: Column) -> DataFrame:
+    """SQL ``rank()`` of ``value`` (highest first) within ``group``.
+
+    Ties share the lowest rank and leave gaps.  Rows are first reduced to one
+    row per (group, value) with its count; the rank of a value is one plus the
+    number of rows with a larger value, a running sum over distinct values
+    split by ``split`` (a bucket that decreases as ``value`` grows), so a
+    group with millions of rows is ranked by many tasks, not one.
+    """
+    group = list(group)
+    counts = (df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_neg", -F.col(value)))
+    ranked = running_sum(counts, group, ["_neg"], "_n", split, "_cum")
+    ranked = ranked.select(*group, value, (F.col("_cum") - F.col("_n") + 1).alias(out))
+    return df.join(ranked, [*group, value], "left")

@@ -3,7 +3,7 @@ SQL of the jobs that have one."""
 
 from __future__ import annotations
 
-from voltlake.plans import dimensions, facts, reference_sql, summaries
+from voltlake.plans import dimensions, facts, kpis, reference_sql, summaries
 
 JOBS = {
     "dim_vehicle_initial": dimensions.run_dim_vehicle_initial,
@@ -28,6 +28,31 @@ JOBS = {
     "change_history": facts.run_change_history,
     "link_session_samples": facts.run_link_session_samples,
     "vehicle_running_1d": summaries.run_vehicle_running_1d,
+    "vehicle_behavior_1d": summaries.run_vehicle_behavior_1d,
+    "vehicle_running_30d": summaries.run_vehicle_running_30d,
+    "battery_health_1d": summaries.run_battery_health_1d,
+    "battery_abnormal_1d": summaries.run_battery_abnormal_1d,
+    "vehicle_charging_1d": summaries.run_vehicle_charging_1d,
+    "station_operation_1d": summaries.run_station_operation_1d,
+    "region_running_1d": summaries.run_region_running_1d,
+    "vehicle_alarm_1d": summaries.run_vehicle_alarm_1d,
+    "alarm_response_1d": summaries.run_alarm_response_1d,
+    "complaint_1d": summaries.run_complaint_1d,
+    "daily_safety_report": summaries.run_daily_safety_report,
+    "fleet_kpis": kpis.run_fleet_kpis,
+    "accident_rates": kpis.run_accident_rates,
+    "soh_trend": kpis.run_soh_trend,
+    "soh_distribution": kpis.run_soh_distribution,
+    "vehicle_safety_wide_1d": kpis.run_vehicle_safety_wide_1d,
+    "charging_monthly": kpis.run_charging_monthly,
+    "complaint_monthly": kpis.run_complaint_monthly,
+    "team_response_quarterly": kpis.run_team_response_quarterly,
+    "period_rollup": kpis.run_period_rollup,
+    "period_compare": kpis.run_period_compare,
+    "peak_station_concurrency": kpis.run_peak_station_concurrency,
+    "longest_rising_streak": kpis.run_longest_rising_streak,
+    "trimmed_mean_energy": kpis.run_trimmed_mean_energy,
+    "longest_active_streak": kpis.run_longest_active_streak,
 }
 
 REFERENCE_SQL = {
