@@ -3,7 +3,7 @@ SQL of the jobs that have one."""
 
 from __future__ import annotations
 
-from voltlake.plans import dimensions, facts, kpis, reference_sql, summaries
+from voltlake.plans import dimensions, facts, kpis, pipeline, reference_sql, summaries
 
 JOBS = {
     "dim_vehicle_initial": dimensions.run_dim_vehicle_initial,
@@ -53,6 +53,9 @@ JOBS = {
     "longest_rising_streak": kpis.run_longest_rising_streak,
     "trimmed_mean_energy": kpis.run_trimmed_mean_energy,
     "longest_active_streak": kpis.run_longest_active_streak,
+    "late_data_restatement": pipeline.run_late_data_restatement,
+    "daily_batch_run": pipeline.run_daily_batch_run,
+    "export_daily_report": pipeline.run_export_daily_report,
 }
 
 REFERENCE_SQL = {

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -35,9 +36,15 @@ def build_session(app: str = "voltlake", master: str | None = None,
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Pin the runtime settings that change results (time zone, overwrite mode)."""
+    """Pin the runtime settings that change results.
+
+    Dates are UTC calendar dates; partition columns (``dt``, ``hr``, ``table``)
+    are strings, so ``hr=03`` stays ``'03'``; overwrites replace only the
+    partitions written.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -64,6 +71,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of one job."""
+    apply_job_settings(spark)
     root = work_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("file:"):

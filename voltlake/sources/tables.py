@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.session import apply_job_settings
+
 # The input tables a warehouse folder holds, one parquet dataset each.
 TABLES = (
     "vehicle_track", "risk_events", "charge_sessions", "biz_changes",
@@ -14,6 +16,7 @@ TABLES = (
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table; column pruning and filters reach the parquet scan."""
+    apply_job_settings(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -23,6 +26,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        apply_job_settings(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
