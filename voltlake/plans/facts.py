@@ -68,10 +68,15 @@ def quality_flag(lat: Column, lon: Column, voltage: Column, soc: Column) -> Colu
             .otherwise("NORMAL"))
 
 
-def fact_running(track: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per valid report (17-character vin, a time), in physical units."""
+def fact_running(track: DataFrame, dim: DataFrame,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per valid report (17-character vin, a time), in physical units.
+
+    ``carry`` names extra vehicle-version columns to keep (for summaries that
+    describe the vehicle), so they need no second dimension join.
+    """
     t = _telemetry(track).where(F.length("vin") == 17)
-    t = place_on_vehicle(t, dim)
+    t = place_on_vehicle(t, dim, carry=carry)
     main = F.get(F.col("motors"), 0)
     return t.select(
         "vin", "collect_time", "vehicle_sk", "vehicle_status", "charge_status", "run_mode",
@@ -87,7 +92,7 @@ def fact_running(track: DataFrame, dim: DataFrame) -> DataFrame:
         gps_valid(F.col("lat"), F.col("lon"), F.col("gps_status")).alias("is_valid_gps"),
         quality_flag(F.col("lat"), F.col("lon"), F.col("total_voltage"),
                      F.col("soc")).alias("data_quality_flag"),
-        "dt")
+        "dt", *carry)
 
 
 BEHAVIOR_COLUMNS = [
@@ -128,6 +133,15 @@ def _array_mean(arr: Column, zero: Column) -> Column:
     return F.when(F.size(arr) > 0, total / F.size(arr))
 
 
+def cell_temperatures(track: DataFrame) -> DataFrame:
+    """Per report: decoded probe maximum and mean, for summaries that need
+    only temperatures (no vehicle version)."""
+    t = _telemetry(track).where(F.size("cell_volt_list") > 0)
+    probes = F.col("probe_temp_list")
+    return t.select("vin", "dt", (F.array_max(probes) - 40).cast("double").alias("max_temp"),
+                    (_array_mean(probes, F.lit(0).cast("bigint")) - 40).alias("avg_temp"))
+
+
 def fact_battery_cell(track: DataFrame, dim: DataFrame) -> DataFrame:
     """Per report: decoded cell and probe arrays, their statistics and flags.
 

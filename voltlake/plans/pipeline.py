@@ -86,17 +86,19 @@ def restate_arrivals(spark: SparkSession, track: DataFrame, dim: DataFrame, work
     for day in days:
         new = (facts.fact_running(track.where(F.col("dt") == day), dim)
                .withColumn("etl_date", F.lit(day)))
-        touched = sorted(r["dt"] for r in new.select("dt").distinct().collect())
-        if not touched:
-            continue
+        new_path = f"{work}/arrivals/etl_date={day}"
+        new.write.mode("overwrite").parquet(new_path)
+        new = spark.read.schema(new.schema).parquet(new_path)
+        touched = new.select("dt").distinct()
         pool = new
         if have_fact:
-            kept = (spark.read.parquet(fact_path).where(F.col("dt").isin(touched))
-                    .where(F.col("etl_date") != day))
+            kept = (spark.read.schema(new.schema).parquet(fact_path)
+                    .join(touched, "dt", "left_semi").where(F.col("etl_date") != day))
             pool = kept.unionByName(new)
         sinks.write_partitions(pool, fact_path)
         have_fact = True
-        rows = spark.read.parquet(fact_path).where(F.col("dt").isin(touched))
+        rows = (spark.read.schema(new.schema).parquet(fact_path)
+                .join(touched, "dt", "left_semi"))
         daily = summaries.vehicle_running_1d(rows.drop("etl_date"),
                                              _no_cells(spark), dim)
         loads = (rows.groupBy("vin", F.col("dt").alias("stat_date"))

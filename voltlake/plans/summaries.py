@@ -76,8 +76,17 @@ def running_steps(running: DataFrame, *, max_gap_sec: int = config.MAX_GAP_SEC,
 def vehicle_running_1d(running: DataFrame, cells: DataFrame, dim: DataFrame, *,
                        interval_sec: int = config.INTERVAL_SEC,
                        max_gap_sec: int = config.MAX_GAP_SEC) -> DataFrame:
-    """Per vehicle-day driving summary from the driving and battery-cell facts."""
+    """Per vehicle-day driving summary from the driving and battery-cell facts.
+
+    When the driving rows already carry their version's ``model_name``,
+    ``battery_type`` and ``region_code`` (see ``fact_running(carry=...)``) they
+    are taken from there; otherwise the day's version is joined once per
+    vehicle-day after the aggregation.
+    """
     s = running_steps(running, max_gap_sec=max_gap_sec)
+    described = {"model_name", "battery_type", "region_code"} <= set(running.columns)
+    version = ([F.max(c).alias(c) for c in ("vehicle_sk", "model_name", "battery_type",
+                                             "region_code")] if described else [])
     moving = F.col("speed") > 0
     mode = F.col("run_mode")
     volts, amps = F.col("total_voltage"), F.col("total_current")
@@ -97,12 +106,14 @@ def vehicle_running_1d(running: DataFrame, cells: DataFrame, dim: DataFrame, *,
         (F.max("soc") - F.min("soc")).alias("soc_consumption"),
         F.avg(volts).alias("avg_voltage"), F.avg(amps).alias("avg_current"),
         F.max("motor_temp").alias("max_motor_temp"),
-        _count_if(F.col("is_valid_gps") == 0).alias("invalid_gps_cnt"))
+        _count_if(F.col("is_valid_gps") == 0).alias("invalid_gps_cnt"),
+        *version)
     temps = (cells.groupBy("vin", F.col("dt").alias("stat_date"))
              .agg(F.max("max_temp").alias("max_battery_temp"),
                   F.avg("avg_temp").alias("avg_battery_temp")))
     g = g.join(temps, ["vin", "stat_date"], "left")
-    g = _on_version(g, dim, ("model_name", "battery_type", "region_code"))
+    if not described:
+        g = _on_version(g, dim, ("model_name", "battery_type", "region_code"))
     return g.select(
         "vin", "stat_date", "vehicle_sk", "model_name", "battery_type",
         F.substring("region_code", 1, 2).alias("province_code"),
@@ -807,7 +818,10 @@ class SummaryInputs:
         return facts.accident_latest(self.t.biz_changes, self.dim)
 
     def running_1d(self) -> DataFrame:
-        return vehicle_running_1d(self.running(), self.cells(), self.dim)
+        described = facts.fact_running(self.t.vehicle_track, self.dim,
+                                       carry=("model_name", "battery_type", "region_code"))
+        temps = facts.cell_temperatures(self.t.vehicle_track)
+        return vehicle_running_1d(described, temps, self.dim)
 
     def behavior_1d(self) -> DataFrame:
         return vehicle_behavior_1d(self.behavior(), self.running_1d())

@@ -125,7 +125,8 @@ def register_day(spark: SparkSession, table: str, root: str, day: str,
                             schema=StructType.fromDDL(f"{ddl}, {PARTITION_DDL}"))
     if found is None:
         return []
-    pairs = [(r["dt"], r["hr"]) for r in found.select("dt", "hr").distinct().collect()]
-    for dt, hr in sorted(pairs):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{dt}', hr='{hr}')")
-    return sorted(pairs)
+    pairs = sorted((r["dt"], r["hr"]) for r in found.select("dt", "hr").distinct().collect())
+    if pairs:
+        specs = " ".join(f"PARTITION (dt='{dt}', hr='{hr}')" for dt, hr in pairs)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    return pairs
