@@ -65,4 +65,20 @@ REFERENCE_SQL = {
     "fact_running": reference_sql.FACT_RUNNING_SQL,
     "fact_battery_cell": reference_sql.FACT_BATTERY_CELL_SQL,
     "vehicle_running_1d": reference_sql.VEHICLE_RUNNING_1D_SQL,
+    "dim_user_initial": reference_sql.DIM_USER_INITIAL_SQL,
+    "dim_user_daily": reference_sql.DIM_USER_DAILY_SQL,
+    "dim_fault_code": reference_sql.DIM_FAULT_CODE_SQL,
+    "dim_charging_pile": reference_sql.DIM_CHARGING_PILE_SQL,
+    "dim_region": reference_sql.DIM_REGION_SQL,
+    "fact_behavior": reference_sql.FACT_BEHAVIOR_SQL,
+    "fact_battery_extreme": reference_sql.FACT_BATTERY_EXTREME_SQL,
+    "fact_charge_monitor": reference_sql.FACT_CHARGE_MONITOR_SQL,
+    "fact_alarm": reference_sql.FACT_ALARM_SQL,
+    "fact_charge_session": reference_sql.FACT_CHARGE_SESSION_SQL,
+    "fact_workorder": reference_sql.FACT_WORKORDER_SQL,
+    "change_history": reference_sql.CHANGE_HISTORY_SQL,
+    "trimmed_mean_energy": reference_sql.TRIMMED_MEAN_ENERGY_SQL,
+    "longest_active_streak": reference_sql.LONGEST_ACTIVE_STREAK_SQL,
+    "link_session_samples": reference_sql.LINK_SESSION_SAMPLES_SQL,
+    "peak_station_concurrency": reference_sql.PEAK_STATION_CONCURRENCY_SQL,
 }

@@ -183,3 +183,315 @@ vr1d AS (
 VEHICLE_RUNNING_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
                           + FACT_RUNNING_CTE + "," + FACT_BATTERY_CELL_CTE + ","
                           + VEHICLE_RUNNING_1D_CTE + "\nSELECT * FROM vr1d")
+
+USER_TODAY_CTE = """
+u_day AS (SELECT DISTINCT ON (dt, user_id) * FROM app_users),
+u_today AS (
+  SELECT dt, user_id,
+    CASE WHEN user_name IS NULL THEN 'Unknown'
+         WHEN length(user_name) <= 1 THEN user_name || '*'
+         ELSE substring(user_name, 1, 1) || '**' END AS user_name_mask,
+    CASE WHEN gender = 1 THEN '男' WHEN gender = 2 THEN '女' ELSE '未知' END AS gender,
+    coalesce(age, -1) AS age,
+    CASE WHEN age IS NULL OR age < 0 THEN 'Unknown' WHEN age < 18 THEN '<18'
+         WHEN age <= 25 THEN '18-25' WHEN age <= 35 THEN '26-35' WHEN age <= 45 THEN '36-45'
+         WHEN age <= 60 THEN '46-60' ELSE '>60' END AS age_group,
+    coalesce(license_level, 'Unknown') AS license_level,
+    coalesce(register_city, 'Unknown') AS register_city,
+    CAST(dt AS DATE) AS snap
+  FROM u_day
+)"""
+
+DIM_USER_INITIAL_SQL = "WITH " + USER_TODAY_CTE + """
+SELECT md5(user_id || dt) AS user_sk, user_id, user_name_mask, gender, age, age_group,
+       license_level, register_city, snap AS start_date, DATE '9999-12-31' AS end_date
+FROM u_today WHERE dt = (SELECT min(dt) FROM app_users)"""
+
+DIM_USER_DAILY_SQL = "WITH " + USER_TODAY_CTE + """,
+u_flag AS (
+  SELECT *, row_number() OVER w AS rn, lag(gender) OVER w AS pg, lag(age) OVER w AS pa,
+         lag(license_level) OVER w AS pl, lag(register_city) OVER w AS pc
+  FROM u_today WINDOW w AS (PARTITION BY user_id ORDER BY snap)
+),
+u_ver AS (
+  SELECT *, CAST(coalesce(lead(snap) OVER (PARTITION BY user_id ORDER BY snap)
+                          - INTERVAL 1 DAY, DATE '9999-12-31') AS DATE) AS end_date
+  FROM u_flag
+  WHERE rn = 1 OR pg IS DISTINCT FROM gender OR pa IS DISTINCT FROM age
+     OR pl IS DISTINCT FROM license_level OR pc IS DISTINCT FROM register_city
+)
+SELECT md5(user_id || strftime(snap, '%Y-%m-%d')) AS user_sk, user_id, user_name_mask, gender,
+       age, age_group, license_level, register_city, snap AS start_date, end_date
+FROM u_ver"""
+
+DIM_FAULT_CODE_SQL = """
+SELECT dtc_code AS fault_sk, dtc_code, description AS fault_name, risk_level,
+  CASE risk_level WHEN 1 THEN '一般故障(L1)' WHEN 2 THEN '严重故障(L2)'
+                  WHEN 3 THEN '致命故障(L3)' ELSE '未知' END AS fault_level_name,
+  CASE system_module WHEN 'BMS' THEN '电池' WHEN 'MCU' THEN '电机' WHEN 'VCU' THEN '整车'
+                     ELSE '其他' END AS category,
+  CASE WHEN risk_level >= 2 THEN 1 ELSE 0 END AS is_safety_related
+FROM fault_codes"""
+
+DIM_CHARGING_PILE_SQL = """
+SELECT p.pile_id, p.dt, p.pile_id AS pile_name, p.station_id, s.station_name,
+  CASE s.operator_id WHEN '1001' THEN '特来电' WHEN '1002' THEN '国家电网' ELSE '其他' END
+    AS operator_name,
+  CASE p.connector_type WHEN 1 THEN 'DC' WHEN 2 THEN 'AC' ELSE 'Unknown' END AS connector,
+  p.power_rating, p.status, substr(s.region_code, 1, 2) AS province_code,
+  substr(s.region_code, 1, 4) AS city_code,
+  CAST(s.lon AS VARCHAR) || ',' || CAST(s.lat AS VARCHAR) AS geo_location
+FROM charge_piles p JOIN charge_stations s ON p.dt = s.dt AND p.station_id = s.station_id"""
+
+DIM_REGION_SQL = """
+WITH leaf AS (
+  SELECT * FROM region_tree r
+  WHERE NOT EXISTS (SELECT 1 FROM region_tree c WHERE c.parent_id = r.id)
+),
+chain AS (
+  SELECT l.id, l.name, l.level, p1.id AS i1, p1.name AS n1, p1.level AS l1,
+         p2.id AS i2, p2.name AS n2, p2.level AS l2
+  FROM leaf l LEFT JOIN region_tree p1 ON l.parent_id = p1.id
+  LEFT JOIN region_tree p2 ON p1.parent_id = p2.id
+),
+named AS (
+  SELECT *,
+    CASE WHEN level = 1 THEN id WHEN l1 = 1 THEN i1 WHEN l2 = 1 THEN i2 END AS pid,
+    CASE WHEN level = 1 THEN name WHEN l1 = 1 THEN n1 WHEN l2 = 1 THEN n2 END AS pname,
+    CASE WHEN level = 2 THEN id WHEN l1 = 2 THEN i1 WHEN l2 = 2 THEN i2 END AS cid,
+    CASE WHEN level = 2 THEN name WHEN l1 = 2 THEN n1 WHEN l2 = 2 THEN n2 END AS cname,
+    CASE WHEN level = 3 THEN id WHEN l1 = 3 THEN i1 WHEN l2 = 3 THEN i2 END AS did,
+    CASE WHEN level = 3 THEN name WHEN l1 = 3 THEN n1 WHEN l2 = 3 THEN n2 END AS dname
+  FROM chain
+)
+SELECT id AS region_id, name AS region_name, level AS region_level,
+  coalesce(pid, '-1') AS province_id, coalesce(pname, 'N/A') AS province_name,
+  coalesce(cid, '-1') AS city_id, coalesce(cname, 'N/A') AS city_name,
+  coalesce(did, '-1') AS district_id, coalesce(dname, 'N/A') AS district_name,
+  coalesce(pname, '') || coalesce(cname, '') || coalesce(dname, '') AS full_name
+FROM named"""
+
+FACT_BEHAVIOR_SQL = "WITH " + VEHICLE_DIM_CTE + """,
+ev AS (
+  SELECT r.*, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+    CASE risk_type WHEN 'RAPID_ACCEL' THEN 'HARD_ACCEL' WHEN 'NO_SEATBELT' THEN 'UNBUCKLED'
+                   ELSE risk_type END AS rtype
+  FROM risk_events r WHERE vin IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT md5(e.vin || strftime(timezone('UTC', e.event_time), '%Y-%m-%d %H:%M:%S.%g') || e.rtype)
+    AS event_id,
+  e.vin, e.user_id, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, e.event_time,
+  e.rtype AS risk_type,
+  CASE e.rtype WHEN 'HARD_BRAKE' THEN '急刹车' WHEN 'HARD_ACCEL' THEN '急加速'
+    WHEN 'SHARP_TURN' THEN '急转弯' WHEN 'SPEEDING' THEN '超速' WHEN 'FATIGUE' THEN '疲劳驾驶'
+    WHEN 'UNBUCKLED' THEN '未系安全带' ELSE e.rtype END AS risk_label,
+  CASE WHEN g_value >= 0.6 THEN 'HIGH' WHEN g_value >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END
+    AS risk_level,
+  g_value,
+  CASE WHEN duration <> 0 THEN abs(end_speed - start_speed) / duration * 3.6 END
+    AS acceleration_g,
+  CASE WHEN duration <> 0 THEN abs(end_speed - start_speed) / 3.6 / duration END
+    AS acceleration_mps2,
+  duration, max_speed, strftime(e.event_date, '%Y-%m-%d') AS dt
+FROM ev e LEFT JOIN vdim v ON e.vin = v.vin AND e.event_date BETWEEN v.start_date AND v.end_date"""
+
+FACT_BATTERY_EXTREME_SQL = "WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + """
+SELECT vin, collect_time, vsk AS vehicle_sk, max_voltage_system_no, max_voltage_cell_no,
+  max_voltage_value / 1000 AS max_voltage, min_voltage_system_no, min_voltage_cell_no,
+  min_voltage_value / 1000 AS min_voltage,
+  max_voltage_value - min_voltage_value AS voltage_diff_mv,
+  CAST(max_temp_value - 40 AS DOUBLE) AS max_temp, CAST(min_temp_value - 40 AS DOUBLE) AS min_temp,
+  CAST(max_temp_value - min_temp_value AS DOUBLE) AS temp_diff,
+  CASE WHEN max_temp_value - 40 > 60 OR max_temp_value - min_temp_value > 15 THEN 1 ELSE 0 END
+    AS is_thermal_risk,
+  CASE WHEN max_voltage_value - min_voltage_value > 150 THEN 1 ELSE 0 END AS is_consistency_risk,
+  edt AS dt
+FROM trk_v WHERE max_voltage_value IS NOT NULL"""
+
+FACT_CHARGE_MONITOR_CTE = """
+fcm AS (
+  SELECT vin, collect_time, vsk AS vehicle_sk, charger_id, station_id, charge_status,
+    total_voltage / 10 AS voltage, (total_current - 10000) / 10 AS current,
+    total_voltage / 10 * abs((total_current - 10000) / 10) / 1000 AS power_kw,
+    soc / 10 AS soc,
+    CAST(list_max(probe_temp_list) - 40 AS DOUBLE) AS max_probe_temp,
+    CASE WHEN list_max(probe_temp_list) - 40 > 50 THEN 1 ELSE 0 END AS is_over_temp,
+    CASE WHEN abs((total_current - 10000) / 10) > 200 THEN 1 ELSE 0 END AS is_over_current,
+    edt AS dt
+  FROM trk_v WHERE charge_status IN (1, 2) AND charger_id IS NOT NULL
+)"""
+
+FACT_CHARGE_MONITOR_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                           + FACT_CHARGE_MONITOR_CTE + "\nSELECT * FROM fcm")
+
+FACT_ALARM_SQL = "WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + """,
+codes AS (SELECT *, unnest(fault_codes) AS fault_code FROM trk_v)
+SELECT md5(c.vin || strftime(timezone('UTC', c.collect_time), '%Y-%m-%d %H:%M:%S.%f')
+           || c.fault_code) AS alarm_record_id,
+  c.vin, c.collect_time, c.vsk AS vehicle_sk, c.fault_code, c.alarm_level AS fault_level,
+  f.description AS fault_name, f.system_module, f.risk_level AS dict_risk_level,
+  CASE f.system_module WHEN 'BMS' THEN '电池' WHEN 'MCU' THEN '电机' WHEN 'VCU' THEN '整车'
+                       ELSE '其他' END AS category,
+  c.speed, c.soc / 10 AS soc, c.odometer / 10 AS odometer_km, c.edt AS dt
+FROM codes c LEFT JOIN fault_codes f ON c.fault_code = f.dtc_code"""
+
+FACT_CHARGE_SESSION_CTE = """
+cs_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY dt DESC,
+      greatest(plug_in_time, start_charge_time, end_charge_time, pull_out_time) DESC NULLS LAST,
+      session_status DESC NULLS LAST) AS rn
+    FROM charge_sessions) WHERE rn = 1
+),
+fcs AS (
+  SELECT s.session_id, s.vin, s.user_id, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, s.pile_id,
+    s.station_id, s.plug_in_time, s.start_charge_time, s.end_charge_time, s.pull_out_time,
+    CAST(trunc((epoch_us(start_charge_time) - epoch_us(plug_in_time)) / 60000000) AS INT) AS wait_min,
+    CAST(trunc((epoch_us(end_charge_time) - epoch_us(start_charge_time)) / 60000000) AS INT) AS charge_min,
+    CAST(trunc((epoch_us(pull_out_time) - epoch_us(plug_in_time)) / 60000000) AS INT) AS total_min,
+    start_soc / 10 AS start_soc, end_soc / 10 AS end_soc, end_soc / 10 - start_soc / 10 AS soc_gain,
+    charged_energy / 100 AS energy_kwh, charged_amount / 100 AS amount,
+    CASE WHEN epoch_us(end_charge_time) - epoch_us(start_charge_time) > 0
+         THEN charged_energy / 100 / ((epoch_us(end_charge_time) - epoch_us(start_charge_time))
+                                      / 1000000 / 3600) END AS avg_power_kw,
+    CASE session_status WHEN 1 THEN 'CHARGING' WHEN 2 THEN 'COMPLETED' WHEN 3 THEN 'ABNORMAL'
+                        WHEN 4 THEN 'PAID' ELSE 'UNKNOWN' END AS session_status,
+    stop_reason, CASE WHEN session_status = 3 THEN 1 ELSE 0 END AS is_abnormal_stop,
+    strftime(CAST(timezone('UTC', plug_in_time) AS DATE), '%Y-%m-%d') AS dt
+  FROM cs_latest s LEFT JOIN vdim v ON s.vin = v.vin
+    AND CAST(timezone('UTC', s.plug_in_time) AS DATE) BETWEEN v.start_date AND v.end_date
+)"""
+
+FACT_CHARGE_SESSION_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE
+                           + "\nSELECT * FROM fcs")
+
+FACT_WORKORDER_SQL = "WITH " + VEHICLE_DIM_CTE + """,
+env AS (
+  SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
+  WHERE "table" = 'alarm_workorder' AND type IN ('insert', 'update')
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY data->>'$.workorder_id'
+      ORDER BY ts DESC, CASE type WHEN 'update' THEN 1 ELSE 0 END DESC, data DESC) AS rn
+    FROM env) WHERE rn = 1
+),
+p AS (
+  SELECT data->>'$.workorder_id' AS workorder_id, data->>'$.vin' AS vin,
+    data->>'$.alarm_record_id' AS alarm_record_id, data->>'$.user_id' AS user_id,
+    CAST(data->>'$.alarm_trigger_time' AS BIGINT) AS t_trig,
+    CAST(data->>'$.create_time' AS BIGINT) AS t_create,
+    CAST(data->>'$.assign_time' AS BIGINT) AS t_assign,
+    CAST(data->>'$.contact_user_time' AS BIGINT) AS t_contact,
+    CAST(data->>'$.rescue_arrive_time' AS BIGINT) AS t_arrive,
+    CAST(data->>'$.close_time' AS BIGINT) AS t_close,
+    data->>'$.status' AS workorder_status, data->>'$.priority' AS priority,
+    data->>'$.handle_result' AS handle_result,
+    CAST(data->>'$.feedback_score' AS INT) AS feedback_score,
+    CAST(data->>'$.is_resolved' AS INT) AS is_resolved, data->>'$.operator_id' AS operator_id,
+    data->>'$.rescue_team_id' AS rescue_team_id, CAST(data->>'$.lat' AS DOUBLE) AS lat,
+    CAST(data->>'$.lon' AS DOUBLE) AS lon, epoch_ms(ts) AS update_time
+  FROM latest
+)
+SELECT p.workorder_id, p.vin, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, p.alarm_record_id,
+  p.user_id, to_timestamp(t_trig) AS alarm_trigger_time, to_timestamp(t_create) AS create_time,
+  to_timestamp(t_assign) AS assign_time, to_timestamp(t_contact) AS contact_user_time,
+  to_timestamp(t_arrive) AS rescue_arrive_time, to_timestamp(t_close) AS close_time,
+  t_create - t_trig AS response_lag_sec, (t_close - t_create) / 3600 AS handle_duration_hour,
+  workorder_status, priority, handle_result, feedback_score, is_resolved, operator_id,
+  rescue_team_id, p.lat, p.lon, update_time,
+  strftime(CAST(timezone('UTC', to_timestamp(t_create)) AS DATE), '%Y-%m-%d') AS dt
+FROM p LEFT JOIN vdim v ON p.vin = v.vin
+  AND CAST(timezone('UTC', to_timestamp(t_create)) AS DATE) BETWEEN v.start_date AND v.end_date"""
+
+CHANGE_HISTORY_SQL = """
+WITH env AS (
+  SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
+  WHERE "table" IN ('alarm_workorder', 'safety_complaint', 'accident_report', 'maintenance_order')
+),
+keyed AS (
+  SELECT *, CASE "table" WHEN 'alarm_workorder' THEN data->>'$.workorder_id'
+    WHEN 'safety_complaint' THEN data->>'$.complaint_id'
+    WHEN 'accident_report' THEN data->>'$.report_id'
+    ELSE data->>'$.order_id' END AS record_id
+  FROM env
+),
+ordered AS (
+  SELECT *, lead(epoch_ms(ts)) OVER (PARTITION BY "table", record_id ORDER BY ts,
+      CASE type WHEN 'delete' THEN 2 WHEN 'update' THEN 1 ELSE 0 END, data) AS valid_to
+  FROM keyed
+)
+SELECT "table" AS source_table, record_id, type AS change_type, epoch_ms(ts) AS valid_from,
+  valid_to, CASE WHEN valid_to IS NULL AND type <> 'delete' THEN 1 ELSE 0 END AS is_current,
+  CASE WHEN type = 'delete' THEN 1 ELSE 0 END AS is_deleted, data
+FROM ordered"""
+
+TRIMMED_MEAN_ENERGY_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE + """
+SELECT station_id, count(*) AS session_cnt,
+  (sum(energy_kwh) - max(energy_kwh) - min(energy_kwh)) / (count(*) - 2) AS trimmed_mean_kwh
+FROM fcs WHERE station_id IS NOT NULL AND energy_kwh IS NOT NULL
+GROUP BY station_id HAVING count(*) > 2"""
+
+LONGEST_ACTIVE_STREAK_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                             + FACT_RUNNING_CTE + """,
+days AS (SELECT DISTINCT vin, CAST(dt AS DATE) AS d FROM fr),
+brk AS (
+  SELECT *, CASE WHEN lag(d) OVER w IS NULL OR d - lag(d) OVER w > 2 THEN 1 ELSE 0 END AS b
+  FROM days WINDOW w AS (PARTITION BY vin ORDER BY d)
+),
+spans AS (
+  SELECT vin, sum(b) OVER (PARTITION BY vin ORDER BY d ROWS UNBOUNDED PRECEDING) AS span, d
+  FROM brk
+),
+agg AS (
+  SELECT vin, span, min(d) AS s, max(d) AS e, max(d) - min(d) + 1 AS len FROM spans
+  GROUP BY vin, span
+)
+SELECT vin, CAST(len AS BIGINT) AS longest_span_days, strftime(s, '%Y-%m-%d') AS span_start,
+       strftime(e, '%Y-%m-%d') AS span_end
+FROM (SELECT *, row_number() OVER (PARTITION BY vin ORDER BY len DESC, s) AS rn FROM agg)
+WHERE rn = 1""")
+
+LINK_SESSION_SAMPLES_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                            + FACT_CHARGE_MONITOR_CTE + "," + FACT_CHARGE_SESSION_CTE + """,
+pairs AS (
+  SELECT m.*, s.session_id, row_number() OVER (PARTITION BY m.vin, m.collect_time, m.power_kw,
+      m.max_probe_temp, m.is_over_temp, m.is_over_current, m.soc, m.charger_id
+      ORDER BY s.start_charge_time DESC, s.session_id DESC) AS rn
+  FROM fcm m JOIN fcs s ON m.vin = s.vin AND s.start_charge_time <= m.collect_time
+    AND (s.end_charge_time IS NULL OR m.collect_time < s.end_charge_time)
+),
+best AS (
+  SELECT DISTINCT vin, collect_time, first(session_id ORDER BY rn) AS session_id
+  FROM pairs GROUP BY vin, collect_time
+),
+per AS (
+  SELECT b.session_id, count(*) AS sample_cnt, max(m.power_kw) AS max_power_kw,
+         max(m.max_probe_temp) AS max_probe_temp, sum(m.is_over_temp) AS over_temp_cnt,
+         sum(m.is_over_current) AS over_current_cnt
+  FROM fcm m JOIN best b ON m.vin = b.vin AND m.collect_time = b.collect_time
+  GROUP BY b.session_id
+)
+SELECT s.session_id, s.vin, coalesce(p.sample_cnt, 0) AS sample_cnt, p.max_power_kw,
+  p.max_probe_temp, CAST(coalesce(p.over_temp_cnt, 0) AS BIGINT) AS over_temp_cnt,
+  CAST(coalesce(p.over_current_cnt, 0) AS BIGINT) AS over_current_cnt
+FROM fcs s LEFT JOIN per p ON s.session_id = p.session_id""")
+
+PEAK_STATION_CONCURRENCY_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE + """,
+moves AS (
+  SELECT station_id AS g, plug_in_time AS t, 1 AS d FROM fcs
+  WHERE station_id IS NOT NULL AND plug_in_time IS NOT NULL
+  UNION ALL
+  SELECT station_id, pull_out_time, -1 FROM fcs
+  WHERE station_id IS NOT NULL AND plug_in_time IS NOT NULL AND pull_out_time IS NOT NULL
+),
+net AS (SELECT g, t, sum(d) AS d FROM moves GROUP BY g, t HAVING sum(d) <> 0),
+occ AS (
+  SELECT g, t, sum(d) OVER (PARTITION BY g ORDER BY t ROWS UNBOUNDED PRECEDING) AS occ,
+         lead(t) OVER (PARTITION BY g ORDER BY t) AS next_t
+  FROM net
+),
+pk AS (SELECT *, max(occ) OVER (PARTITION BY g) AS peak FROM occ)
+SELECT g AS station_id, CAST(peak AS BIGINT) AS peak_cnt, t AS peak_start, next_t AS peak_end,
+  (epoch_us(next_t) - epoch_us(t)) / 60000000 AS peak_minutes
+FROM pk WHERE occ = peak"""
