@@ -81,4 +81,11 @@ REFERENCE_SQL = {
     "longest_active_streak": reference_sql.LONGEST_ACTIVE_STREAK_SQL,
     "link_session_samples": reference_sql.LINK_SESSION_SAMPLES_SQL,
     "peak_station_concurrency": reference_sql.PEAK_STATION_CONCURRENCY_SQL,
+    "fact_complaint": reference_sql.FACT_COMPLAINT_SQL,
+    "vehicle_behavior_1d": reference_sql.VEHICLE_BEHAVIOR_1D_SQL,
+    "battery_abnormal_1d": reference_sql.BATTERY_ABNORMAL_1D_SQL,
+    "vehicle_charging_1d": reference_sql.VEHICLE_CHARGING_1D_SQL,
+    "vehicle_alarm_1d": reference_sql.VEHICLE_ALARM_1D_SQL,
+    "alarm_response_1d": reference_sql.ALARM_RESPONSE_1D_SQL,
+    "station_operation_1d": reference_sql.STATION_OPERATION_1D_SQL,
 }

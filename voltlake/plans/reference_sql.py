@@ -271,13 +271,14 @@ SELECT id AS region_id, name AS region_name, level AS region_level,
   coalesce(pname, '') || coalesce(cname, '') || coalesce(dname, '') AS full_name
 FROM named"""
 
-FACT_BEHAVIOR_SQL = "WITH " + VEHICLE_DIM_CTE + """,
+FACT_BEHAVIOR_CTE = """
 ev AS (
   SELECT r.*, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
     CASE risk_type WHEN 'RAPID_ACCEL' THEN 'HARD_ACCEL' WHEN 'NO_SEATBELT' THEN 'UNBUCKLED'
                    ELSE risk_type END AS rtype
   FROM risk_events r WHERE vin IS NOT NULL AND event_time IS NOT NULL
-)
+),
+fb AS (
 SELECT md5(e.vin || strftime(timezone('UTC', e.event_time), '%Y-%m-%d %H:%M:%S.%g') || e.rtype)
     AS event_id,
   e.vin, e.user_id, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, e.event_time,
@@ -293,7 +294,10 @@ SELECT md5(e.vin || strftime(timezone('UTC', e.event_time), '%Y-%m-%d %H:%M:%S.%
   CASE WHEN duration <> 0 THEN abs(end_speed - start_speed) / 3.6 / duration END
     AS acceleration_mps2,
   duration, max_speed, strftime(e.event_date, '%Y-%m-%d') AS dt
-FROM ev e LEFT JOIN vdim v ON e.vin = v.vin AND e.event_date BETWEEN v.start_date AND v.end_date"""
+FROM ev e LEFT JOIN vdim v ON e.vin = v.vin AND e.event_date BETWEEN v.start_date AND v.end_date
+)"""
+
+FACT_BEHAVIOR_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_BEHAVIOR_CTE + "\nSELECT * FROM fb"
 
 FACT_BATTERY_EXTREME_SQL = "WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + """
 SELECT vin, collect_time, vsk AS vehicle_sk, max_voltage_system_no, max_voltage_cell_no,
@@ -324,8 +328,9 @@ fcm AS (
 FACT_CHARGE_MONITOR_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
                            + FACT_CHARGE_MONITOR_CTE + "\nSELECT * FROM fcm")
 
-FACT_ALARM_SQL = "WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + """,
-codes AS (SELECT *, unnest(fault_codes) AS fault_code FROM trk_v)
+FACT_ALARM_CTE = """
+codes AS (SELECT *, unnest(fault_codes) AS fault_code FROM trk_v),
+fa AS (
 SELECT md5(c.vin || strftime(timezone('UTC', c.collect_time), '%Y-%m-%d %H:%M:%S.%f')
            || c.fault_code) AS alarm_record_id,
   c.vin, c.collect_time, c.vsk AS vehicle_sk, c.fault_code, c.alarm_level AS fault_level,
@@ -333,7 +338,11 @@ SELECT md5(c.vin || strftime(timezone('UTC', c.collect_time), '%Y-%m-%d %H:%M:%S
   CASE f.system_module WHEN 'BMS' THEN '电池' WHEN 'MCU' THEN '电机' WHEN 'VCU' THEN '整车'
                        ELSE '其他' END AS category,
   c.speed, c.soc / 10 AS soc, c.odometer / 10 AS odometer_km, c.edt AS dt
-FROM codes c LEFT JOIN fault_codes f ON c.fault_code = f.dtc_code"""
+FROM codes c LEFT JOIN fault_codes f ON c.fault_code = f.dtc_code
+)"""
+
+FACT_ALARM_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + "," + FACT_ALARM_CTE
+                  + "\nSELECT * FROM fa")
 
 FACT_CHARGE_SESSION_CTE = """
 cs_latest AS (
@@ -365,18 +374,18 @@ fcs AS (
 FACT_CHARGE_SESSION_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE
                            + "\nSELECT * FROM fcs")
 
-FACT_WORKORDER_SQL = "WITH " + VEHICLE_DIM_CTE + """,
-env AS (
+FACT_WORKORDER_CTE = """
+wo_env AS (
   SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
   WHERE "table" = 'alarm_workorder' AND type IN ('insert', 'update')
 ),
-latest AS (
+wo_latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY data->>'$.workorder_id'
       ORDER BY ts DESC, CASE type WHEN 'update' THEN 1 ELSE 0 END DESC, data DESC) AS rn
-    FROM env) WHERE rn = 1
+    FROM wo_env) WHERE rn = 1
 ),
-p AS (
+wo_p AS (
   SELECT data->>'$.workorder_id' AS workorder_id, data->>'$.vin' AS vin,
     data->>'$.alarm_record_id' AS alarm_record_id, data->>'$.user_id' AS user_id,
     CAST(data->>'$.alarm_trigger_time' AS BIGINT) AS t_trig,
@@ -391,8 +400,9 @@ p AS (
     CAST(data->>'$.is_resolved' AS INT) AS is_resolved, data->>'$.operator_id' AS operator_id,
     data->>'$.rescue_team_id' AS rescue_team_id, CAST(data->>'$.lat' AS DOUBLE) AS lat,
     CAST(data->>'$.lon' AS DOUBLE) AS lon, epoch_ms(ts) AS update_time
-  FROM latest
-)
+  FROM wo_latest
+),
+fw AS (
 SELECT p.workorder_id, p.vin, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, p.alarm_record_id,
   p.user_id, to_timestamp(t_trig) AS alarm_trigger_time, to_timestamp(t_create) AS create_time,
   to_timestamp(t_assign) AS assign_time, to_timestamp(t_contact) AS contact_user_time,
@@ -401,8 +411,11 @@ SELECT p.workorder_id, p.vin, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, p.alar
   workorder_status, priority, handle_result, feedback_score, is_resolved, operator_id,
   rescue_team_id, p.lat, p.lon, update_time,
   strftime(CAST(timezone('UTC', to_timestamp(t_create)) AS DATE), '%Y-%m-%d') AS dt
-FROM p LEFT JOIN vdim v ON p.vin = v.vin
-  AND CAST(timezone('UTC', to_timestamp(t_create)) AS DATE) BETWEEN v.start_date AND v.end_date"""
+FROM wo_p p LEFT JOIN vdim v ON p.vin = v.vin
+  AND CAST(timezone('UTC', to_timestamp(t_create)) AS DATE) BETWEEN v.start_date AND v.end_date
+)"""
+
+FACT_WORKORDER_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_WORKORDER_CTE + "\nSELECT * FROM fw"
 
 CHANGE_HISTORY_SQL = """
 WITH env AS (
@@ -452,8 +465,7 @@ SELECT vin, CAST(len AS BIGINT) AS longest_span_days, strftime(s, '%Y-%m-%d') AS
 FROM (SELECT *, row_number() OVER (PARTITION BY vin ORDER BY len DESC, s) AS rn FROM agg)
 WHERE rn = 1""")
 
-LINK_SESSION_SAMPLES_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
-                            + FACT_CHARGE_MONITOR_CTE + "," + FACT_CHARGE_SESSION_CTE + """,
+LINK_CTE = """
 pairs AS (
   SELECT m.*, s.session_id, row_number() OVER (PARTITION BY m.vin, m.collect_time, m.power_kw,
       m.max_probe_temp, m.is_over_temp, m.is_over_current, m.soc, m.charger_id
@@ -471,11 +483,17 @@ per AS (
          sum(m.is_over_current) AS over_current_cnt
   FROM fcm m JOIN best b ON m.vin = b.vin AND m.collect_time = b.collect_time
   GROUP BY b.session_id
-)
+),
+lss AS (
 SELECT s.session_id, s.vin, coalesce(p.sample_cnt, 0) AS sample_cnt, p.max_power_kw,
   p.max_probe_temp, CAST(coalesce(p.over_temp_cnt, 0) AS BIGINT) AS over_temp_cnt,
   CAST(coalesce(p.over_current_cnt, 0) AS BIGINT) AS over_current_cnt
-FROM fcs s LEFT JOIN per p ON s.session_id = p.session_id""")
+FROM fcs s LEFT JOIN per p ON s.session_id = p.session_id
+)"""
+
+LINK_SESSION_SAMPLES_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                            + FACT_CHARGE_MONITOR_CTE + "," + FACT_CHARGE_SESSION_CTE + ","
+                            + LINK_CTE + "\nSELECT * FROM lss")
 
 PEAK_STATION_CONCURRENCY_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE + """,
 moves AS (
@@ -495,3 +513,291 @@ pk AS (SELECT *, max(occ) OVER (PARTITION BY g) AS peak FROM occ)
 SELECT g AS station_id, CAST(peak AS BIGINT) AS peak_cnt, t AS peak_start, next_t AS peak_end,
   (epoch_us(next_t) - epoch_us(t)) / 60000000 AS peak_minutes
 FROM pk WHERE occ = peak"""
+
+FACT_COMPLAINT_CTE = """
+co_env AS (
+  SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
+  WHERE "table" = 'safety_complaint' AND type IN ('insert', 'update')
+),
+co_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY data->>'$.complaint_id'
+      ORDER BY ts DESC, CASE type WHEN 'update' THEN 1 ELSE 0 END DESC, data DESC) AS rn
+    FROM co_env) WHERE rn = 1
+),
+co_p AS (
+  SELECT data->>'$.complaint_id' AS complaint_id, data->>'$.user_id' AS user_id,
+    data->>'$.vin' AS vin, data->>'$.complaint_type' AS complaint_type,
+    data->>'$.complaint_channel' AS complaint_channel,
+    data->>'$.severity_level' AS severity_level,
+    CAST(data->>'$.submit_time' AS BIGINT) AS t_submit,
+    CAST(data->>'$.accept_time' AS BIGINT) AS t_accept,
+    CAST(data->>'$.verify_time' AS BIGINT) AS t_verify,
+    CAST(data->>'$.resolve_time' AS BIGINT) AS t_resolve,
+    CAST(data->>'$.close_time' AS BIGINT) AS t_close,
+    CAST(data->>'$.callback_time' AS BIGINT) AS t_callback,
+    data->>'$.status' AS complaint_status,
+    CAST(data->>'$.is_quality_issue' AS INT) AS is_quality_issue,
+    data->>'$.resolution_type' AS resolution_type,
+    CAST(data->>'$.compensation_amount' AS DOUBLE) / 100 AS compensation,
+    CAST(data->>'$.user_satisfaction' AS INT) AS user_satisfaction,
+    CAST(data->>'$.is_escalated' AS INT) AS is_escalated,
+    data->>'$.province' AS province, data->>'$.city' AS city, epoch_ms(ts) AS update_time
+  FROM co_latest
+),
+fco AS (
+SELECT p.complaint_id, p.user_id, p.vin, coalesce(v.vehicle_sk, '-1') AS vehicle_sk,
+  complaint_type, complaint_channel, severity_level, to_timestamp(t_submit) AS submit_time,
+  to_timestamp(t_accept) AS accept_time, to_timestamp(t_verify) AS verify_time,
+  to_timestamp(t_resolve) AS resolve_time, to_timestamp(t_close) AS close_time,
+  to_timestamp(t_callback) AS callback_time,
+  (t_accept - t_submit) / 3600 AS response_lag_hour,
+  (t_close - t_submit) / 86400 AS handle_duration_day, complaint_status, is_quality_issue,
+  resolution_type, compensation, user_satisfaction, is_escalated, province, city, update_time,
+  strftime(CAST(timezone('UTC', to_timestamp(t_submit)) AS DATE), '%Y-%m-%d') AS dt
+FROM co_p p LEFT JOIN vdim v ON p.vin = v.vin
+  AND CAST(timezone('UTC', to_timestamp(t_submit)) AS DATE) BETWEEN v.start_date AND v.end_date
+)"""
+
+FACT_COMPLAINT_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_COMPLAINT_CTE + "\nSELECT * FROM fco"
+
+VEHICLE_BEHAVIOR_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + "," + FACT_RUNNING_CTE
+                           + "," + FACT_BATTERY_CELL_CTE + "," + VEHICLE_RUNNING_1D_CTE + ","
+                           + FACT_BEHAVIOR_CTE + """,
+b AS (
+  SELECT vin, dt AS stat_date, max(vehicle_sk) AS vehicle_sk, count(*) AS total_risk_event_cnt,
+    count(*) FILTER (WHERE risk_type = 'HARD_BRAKE') AS hard_brake_cnt,
+    count(*) FILTER (WHERE risk_type = 'HARD_ACCEL') AS hard_accel_cnt,
+    count(*) FILTER (WHERE risk_type = 'SHARP_TURN') AS sharp_turn_cnt,
+    count(*) FILTER (WHERE risk_type = 'SPEEDING') AS speeding_cnt,
+    count(*) FILTER (WHERE risk_type = 'FATIGUE') AS fatigue_driving_cnt,
+    count(*) FILTER (WHERE risk_type = 'UNBUCKLED') AS unbuckled_cnt,
+    count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk_cnt,
+    count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk_cnt,
+    count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk_cnt,
+    max(g_value) AS max_g_value, max(acceleration_g) AS max_acceleration,
+    max(max_speed) AS max_speed_value
+  FROM fb GROUP BY vin, dt
+)
+SELECT b.*, 100.0 - (2 * hard_brake_cnt + 1.5 * hard_accel_cnt + 3 * speeding_cnt
+                     + 5 * fatigue_driving_cnt + 1 * unbuckled_cnt) AS driving_score,
+  CASE WHEN r.total_mileage <> 0 THEN total_risk_event_cnt / r.total_mileage * 100 END
+    AS risk_event_per_100km
+FROM b LEFT JOIN vr1d r ON b.vin = r.vin AND b.stat_date = r.stat_date""")
+
+FACT_BATTERY_EXTREME_CTE = """
+fbe AS (
+  SELECT vin, collect_time, edt AS dt,
+    CASE WHEN max_temp_value - 40 > 60 OR max_temp_value - min_temp_value > 15 THEN 1 ELSE 0 END
+      AS is_thermal_risk,
+    CASE WHEN max_voltage_value - min_voltage_value > 150 THEN 1 ELSE 0 END AS is_consistency_risk
+  FROM trk_v WHERE max_voltage_value IS NOT NULL
+)"""
+
+BATTERY_ABNORMAL_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                           + FACT_BATTERY_CELL_CTE + "," + FACT_BATTERY_EXTREME_CTE + ","
+                           + FACT_ALARM_CTE + """,
+smp AS (
+  SELECT vin, collect_time, dt, max(is_voltage_abnormal) AS fv, max(is_temp_abnormal) AS ft,
+         max(voltage_diff_mv) AS diff_mv, max(max_temp) AS max_temp
+  FROM fbc GROUP BY vin, collect_time, dt
+),
+ext AS (
+  SELECT vin, collect_time, max(is_thermal_risk) AS th, max(is_consistency_risk) AS co
+  FROM fbe GROUP BY vin, collect_time
+),
+s2 AS (
+  SELECT s.*, coalesce(e.th, 0) AS fth, coalesce(e.co, 0) AS fco,
+    CASE WHEN fv = 1 OR ft = 1 OR e.th = 1 OR e.co = 1 THEN 1 ELSE 0 END AS ab
+  FROM smp s LEFT JOIN ext e ON s.vin = e.vin AND s.collect_time = e.collect_time
+),
+s3 AS (
+  SELECT *, lag(ab) OVER w AS pab, lag(collect_time) OVER w AS pt
+  FROM s2 WINDOW w AS (PARTITION BY vin, dt ORDER BY collect_time)
+),
+s4 AS (
+  SELECT *, sum(CASE WHEN ab = 1 AND (pt IS NULL OR pab = 0
+                     OR epoch_us(collect_time) - epoch_us(pt) > 300000000) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY vin, dt ORDER BY collect_time ROWS UNBOUNDED PRECEDING) AS run_id
+  FROM s3
+),
+runs AS (
+  SELECT vin, dt, max(n) AS longest FROM (
+    SELECT vin, dt, run_id, count(*) AS n FROM s4 WHERE ab = 1 GROUP BY vin, dt, run_id)
+  GROUP BY vin, dt
+),
+al AS (
+  SELECT vin, dt, count(*) FILTER (WHERE fault_name LIKE '%绝缘%') AS ins,
+    max(CASE WHEN category = '电池' THEN 1 ELSE 0 END) AS trig
+  FROM fa GROUP BY vin, dt
+),
+g AS (
+  SELECT vin, dt, count(*) FILTER (WHERE fv = 1) AS voltage_abnormal_cnt,
+    count(*) FILTER (WHERE ft = 1) AS temp_abnormal_cnt,
+    count(*) FILTER (WHERE fth = 1) AS thermal_risk_cnt,
+    count(*) FILTER (WHERE fco = 1) AS consistency_risk_cnt,
+    count(*) FILTER (WHERE ab = 1) AS abn,
+    max(CASE WHEN ab = 1 THEN diff_mv END) AS max_voltage_diff_value,
+    max(CASE WHEN ab = 1 THEN max_temp END) AS max_temp_value
+  FROM s2 GROUP BY vin, dt
+)
+SELECT g.vin, g.dt AS stat_date, voltage_abnormal_cnt, temp_abnormal_cnt, thermal_risk_cnt,
+  consistency_risk_cnt, CAST(coalesce(al.ins, 0) AS BIGINT) AS insulation_fault_cnt,
+  CAST(floor(abn * 30 / 60) AS BIGINT) AS total_abnormal_duration_min,
+  CAST(coalesce(floor(r.longest * 30 / 60), 0) AS BIGINT) AS max_continuous_abnormal_min,
+  CAST(max_voltage_diff_value AS INT) AS max_voltage_diff_value, max_temp_value,
+  coalesce(al.trig, 0) AS is_alarm_triggered
+FROM g LEFT JOIN runs r ON g.vin = r.vin AND g.dt = r.dt
+LEFT JOIN al ON g.vin = al.vin AND g.dt = al.dt""")
+
+VEHICLE_CHARGING_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + ","
+                           + FACT_CHARGE_MONITOR_CTE + "," + FACT_CHARGE_SESSION_CTE + ","
+                           + LINK_CTE + """,
+j AS (SELECT s.*, l.max_power_kw, l.max_probe_temp, l.over_temp_cnt AS otc,
+             l.over_current_cnt AS occ
+      FROM fcs s LEFT JOIN lss l ON s.session_id = l.session_id)
+SELECT vin, dt AS stat_date, max(vehicle_sk) AS vehicle_sk, count(*) AS charge_session_cnt,
+  count(*) FILTER (WHERE session_status = 'COMPLETED') AS completed_session_cnt,
+  CAST(sum(is_abnormal_stop) AS BIGINT) AS abnormal_session_cnt,
+  sum(is_abnormal_stop) / count(*) * 100 AS abnormal_rate,
+  sum(energy_kwh) AS total_charged_energy,
+  CAST(sum(charge_min) AS BIGINT) AS total_charge_duration_min,
+  avg(energy_kwh) AS avg_charged_energy, avg(charge_min) AS avg_charge_duration_min,
+  avg(soc_gain) AS avg_soc_gain, avg(avg_power_kw) AS avg_charging_power,
+  max(max_power_kw) AS max_charging_power, CAST(sum(otc) AS BIGINT) AS over_temp_cnt,
+  CAST(sum(occ) AS BIGINT) AS over_current_cnt, max(max_probe_temp) AS max_temp_during_charge,
+  count(*) FILTER (WHERE avg_power_kw > 50) AS fast_charge_cnt,
+  count(*) FILTER (WHERE avg_power_kw <= 50) AS slow_charge_cnt,
+  count(*) FILTER (WHERE avg_power_kw > 50) / count(*) * 100 AS fast_charge_ratio
+FROM j GROUP BY vin, dt""")
+
+VEHICLE_ALARM_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + "," + FACT_ALARM_CTE + ","
+                        + FACT_WORKORDER_CTE + """,
+a AS (
+  SELECT vin, dt AS stat_date, count(*) AS total_alarm_cnt,
+    count(*) FILTER (WHERE fault_level = 1) AS level_1_alarm_cnt,
+    count(*) FILTER (WHERE fault_level = 2) AS level_2_alarm_cnt,
+    count(*) FILTER (WHERE fault_level = 3) AS level_3_alarm_cnt,
+    count(*) FILTER (WHERE dict_risk_level >= 2) AS safety_related_alarm_cnt,
+    count(*) FILTER (WHERE category = '电池') AS battery_fault_cnt,
+    count(*) FILTER (WHERE category = '电机') AS motor_fault_cnt,
+    count(*) FILTER (WHERE category = '整车') AS vehicle_fault_cnt,
+    count(*) FILTER (WHERE category = '其他') AS other_fault_cnt,
+    count(DISTINCT fault_code) AS unique_fault_code_cnt,
+    count(DISTINCT collect_time) AS times, min(collect_time) AS first_alarm_time,
+    max(collect_time) AS last_alarm_time
+  FROM fa GROUP BY vin, dt
+),
+w AS (SELECT vin, dt AS stat_date, count(*) AS workorder_created_cnt FROM fw GROUP BY vin, dt),
+j AS (
+  SELECT coalesce(a.vin, w.vin) AS vin, coalesce(a.stat_date, w.stat_date) AS stat_date, a.*
+    EXCLUDE (vin, stat_date), w.workorder_created_cnt
+  FROM a FULL OUTER JOIN w ON a.vin = w.vin AND a.stat_date = w.stat_date
+)
+SELECT j.vin, j.stat_date, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, v.model_name,
+  coalesce(total_alarm_cnt, 0) AS total_alarm_cnt,
+  coalesce(level_1_alarm_cnt, 0) AS level_1_alarm_cnt,
+  coalesce(level_2_alarm_cnt, 0) AS level_2_alarm_cnt,
+  coalesce(level_3_alarm_cnt, 0) AS level_3_alarm_cnt,
+  coalesce(safety_related_alarm_cnt, 0) AS safety_related_alarm_cnt,
+  coalesce(battery_fault_cnt, 0) AS battery_fault_cnt,
+  coalesce(motor_fault_cnt, 0) AS motor_fault_cnt,
+  coalesce(vehicle_fault_cnt, 0) AS vehicle_fault_cnt,
+  coalesce(other_fault_cnt, 0) AS other_fault_cnt,
+  coalesce(unique_fault_code_cnt, 0) AS unique_fault_code_cnt,
+  CAST(coalesce(floor(times * 30 / 60), 0) AS BIGINT) AS alarm_duration_min,
+  first_alarm_time, last_alarm_time,
+  coalesce(workorder_created_cnt, 0) AS workorder_created_cnt
+FROM j LEFT JOIN vdim v ON j.vin = v.vin
+  AND CAST(j.stat_date AS DATE) BETWEEN v.start_date AND v.end_date""")
+
+ALARM_RESPONSE_1D_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_WORKORDER_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-03-01',
+                                                            DATE '2026-03-14', INTERVAL 1 DAY) t(d)),
+t AS (
+  SELECT d.day, w.*, CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP) AS eod,
+    w.close_time IS NOT NULL AND timezone('UTC', w.close_time) < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP)
+      AS closed_by
+  FROM days d JOIN fw w ON timezone('UTC', w.create_time) < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP)
+    AND (w.close_time IS NULL OR timezone('UTC', w.close_time) >= CAST(d.day AS TIMESTAMP))
+),
+g AS (
+  SELECT day, count(*) AS total,
+    count(*) FILTER (WHERE CAST(timezone('UTC', create_time) AS DATE) = day) AS new_cnt,
+    count(*) FILTER (WHERE closed_by AND CAST(timezone('UTC', close_time) AS DATE) = day) AS closed_cnt,
+    count(*) FILTER (WHERE NOT closed_by) AS pending_cnt,
+    count(*) FILTER (WHERE priority = 'HIGH') AS high_cnt,
+    avg(response_lag_sec) AS avg_lag, median(response_lag_sec) AS med_lag,
+    count(*) FILTER (WHERE response_lag_sec <= 300) AS rsla,
+    avg(CASE WHEN closed_by THEN handle_duration_hour END) AS avg_handle,
+    count(*) FILTER (WHERE closed_by AND handle_duration_hour < 24) AS hsla,
+    count(*) FILTER (WHERE epoch_us(CASE WHEN closed_by THEN timezone('UTC', close_time) ELSE eod END)
+                           - epoch_us(timezone('UTC', create_time)) >= 86400000000) AS timeouts,
+    count(*) FILTER (WHERE closed_by AND is_resolved = 1) AS resolved,
+    count(*) FILTER (WHERE closed_by AND handle_result = '误报') AS false_alarm,
+    count(*) FILTER (WHERE closed_by AND handle_result = '远程指导') AS remote,
+    count(*) FILTER (WHERE closed_by AND handle_result = '现场救援') AS onsite,
+    avg(CASE WHEN closed_by THEN feedback_score END) AS avg_score,
+    count(*) FILTER (WHERE closed_by AND feedback_score >= 4) AS high_score,
+    count(*) FILTER (WHERE closed_by AND feedback_score IS NOT NULL) AS rated
+  FROM t GROUP BY day
+)
+SELECT strftime(d.day, '%Y-%m-%d') AS stat_date, coalesce(total, 0) AS total_workorder_cnt,
+  coalesce(new_cnt, 0) AS new_workorder_cnt, coalesce(closed_cnt, 0) AS closed_workorder_cnt,
+  coalesce(pending_cnt, 0) AS pending_workorder_cnt, coalesce(high_cnt, 0) AS high_priority_cnt,
+  avg_lag AS avg_response_lag_sec, CAST(med_lag AS DOUBLE) AS median_response_lag_sec,
+  coalesce(rsla, 0) AS response_sla_compliance_cnt,
+  CASE WHEN total > 0 THEN rsla / total * 100 END AS response_sla_rate,
+  avg_handle AS avg_handle_duration_hour, coalesce(hsla, 0) AS handle_sla_compliance_cnt,
+  CASE WHEN total > 0 THEN hsla / total * 100 END AS handle_sla_rate,
+  coalesce(timeouts, 0) AS timeout_cnt, coalesce(resolved, 0) AS resolved_cnt,
+  CASE WHEN total > 0 THEN resolved / total * 100 END AS resolve_rate,
+  coalesce(false_alarm, 0) AS false_alarm_cnt,
+  CASE WHEN total > 0 THEN false_alarm / total * 100 END AS false_alarm_rate,
+  coalesce(remote, 0) AS remote_guide_cnt, coalesce(onsite, 0) AS onsite_rescue_cnt,
+  avg_score AS avg_feedback_score, coalesce(high_score, 0) AS high_score_cnt,
+  CASE WHEN rated > 0 THEN high_score / rated * 100 END AS satisfaction_rate
+FROM days d LEFT JOIN g ON d.day = g.day"""
+
+STATION_OPERATION_1D_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_CHARGE_SESSION_CTE + """,
+g AS (
+  SELECT station_id, dt AS stat_date, count(DISTINCT vin) AS service_vehicle_cnt,
+    count(*) AS total_session_cnt,
+    count(*) FILTER (WHERE session_status = 'COMPLETED') AS completed_session_cnt,
+    CAST(sum(is_abnormal_stop) AS BIGINT) AS abnormal_session_cnt,
+    sum(energy_kwh) AS total_charged_energy, sum(amount) AS total_revenue,
+    sum(charge_min) / 60 AS total_charge_duration_hour, avg(avg_power_kw) AS avg_charging_power
+  FROM fcs GROUP BY station_id, dt
+),
+hours AS (
+  SELECT station_id, dt, h,
+    greatest(least(epoch_us(end_charge_time), epoch_us(CAST(dt AS TIMESTAMP)) + (h + 1) * CAST(3600000000 AS BIGINT))
+             - greatest(epoch_us(start_charge_time), epoch_us(CAST(dt AS TIMESTAMP)) + h * CAST(3600000000 AS BIGINT)), 0)
+      / 1000000 AS sec
+  FROM fcs, range(24) r(h)
+  WHERE start_charge_time IS NOT NULL AND end_charge_time IS NOT NULL AND dt IS NOT NULL
+),
+pk AS (
+  SELECT station_id, dt AS stat_date, max(sec) AS peak_sec FROM (
+    SELECT station_id, dt, h, sum(sec) AS sec FROM hours GROUP BY station_id, dt, h)
+  GROUP BY station_id, dt
+),
+pl AS (
+  SELECT station_id, dt AS stat_date, count(DISTINCT pile_id) AS pile_count,
+    count(DISTINCT CASE WHEN status = 3 THEN pile_id END) AS fault_pile_cnt
+  FROM charge_piles GROUP BY station_id, dt
+)
+SELECT g.station_id, g.stat_date, s.station_name, substr(s.region_code, 1, 2) AS province,
+  substr(s.region_code, 1, 4) AS city, service_vehicle_cnt, total_session_cnt,
+  completed_session_cnt, abnormal_session_cnt, total_charged_energy, total_revenue,
+  total_revenue / total_session_cnt AS avg_revenue_per_session,
+  coalesce(pl.pile_count, 0) AS pile_count, total_charge_duration_hour,
+  CASE WHEN coalesce(pl.pile_count, 0) <> 0
+       THEN total_charge_duration_hour / (24 * pl.pile_count) * 100 END AS avg_pile_utilization,
+  CASE WHEN coalesce(pl.pile_count, 0) <> 0
+       THEN coalesce(pk.peak_sec, 0) / (3600 * pl.pile_count) * 100 END AS peak_hour_utilization,
+  abnormal_session_cnt / total_session_cnt * 100 AS abnormal_rate,
+  coalesce(pl.fault_pile_cnt, 0) AS fault_pile_cnt, avg_charging_power
+FROM g LEFT JOIN charge_stations s ON g.station_id = s.station_id AND g.stat_date = s.dt
+LEFT JOIN pl ON g.station_id = pl.station_id AND g.stat_date = pl.stat_date
+LEFT JOIN pk ON g.station_id = pk.station_id AND g.stat_date = pk.stat_date"""
