@@ -8,7 +8,9 @@ declared as strings, so ``hr=03`` stays ``'03'``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +112,15 @@ def load_partitions(spark: SparkSession, root: str, day: str,
         raise
 
 
+_PART_RE = re.compile(r"/dt=([^/]+)/hr=([^/]+)/[^/]*$")
+
+
+def _partition_of(path: str) -> tuple[str, str] | None:
+    """The ``(dt, hr)`` of a data file from its folder names."""
+    m = _PART_RE.search(path)
+    return (unquote(m.group(1)), unquote(m.group(2))) if m else None
+
+
 def register_day(spark: SparkSession, table: str, root: str, day: str,
                  hours: Iterable[str] | None = None, *, fmt: str = "parquet",
                  ddl: str = TRACK_DDL) -> list[tuple[str, str]]:
@@ -117,7 +128,8 @@ def register_day(spark: SparkSession, table: str, root: str, day: str,
 
     Creates the partitioned external table over ``root`` if needed, then adds
     each found ``(dt, hr)`` with ``IF NOT EXISTS``, so running it twice
-    changes nothing.  Returns the partitions found.
+    changes nothing.  The partitions come from the file listing of the day,
+    so no data file is read.  Returns the partitions found.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, {PARTITION_DDL}) "
               f"USING {fmt} PARTITIONED BY (dt, hr) LOCATION '{root}'")
@@ -125,7 +137,7 @@ def register_day(spark: SparkSession, table: str, root: str, day: str,
                             schema=StructType.fromDDL(f"{ddl}, {PARTITION_DDL}"))
     if found is None:
         return []
-    pairs = sorted((r["dt"], r["hr"]) for r in found.select("dt", "hr").distinct().collect())
+    pairs = sorted({_partition_of(f) for f in found.inputFiles()} - {None})
     if pairs:
         specs = " ".join(f"PARTITION (dt='{dt}', hr='{hr}')" for dt, hr in pairs)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")

@@ -15,10 +15,14 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = (
                      fmt: str = "parquet", compression: str = "snappy") -> None:
     """Overwrite only the partitions ``df`` produces; others are kept.
 
-    Rows are first clustered by partition value so each task writes few files.
+    Rows are clustered by partition value with a rebalance, not a plain
+    repartition: adaptive execution splits a partition value larger than the
+    advisory size over several tasks (one day of a large fleet is far more
+    than one task should write) and merges small ones, so files stay near the
+    advisory size whatever the skew between days.
     """
     cols = list(partition_cols)
-    (df.repartition(*[F.col(c) for c in cols])
+    (df.hint("rebalance", *cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy(*cols).format(fmt).save(path))
 

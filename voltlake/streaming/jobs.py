@@ -107,7 +107,7 @@ def upsert_sessions(stream: DataFrame, table_path: str, checkpoint: str, *,
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         merged = merge_latest(pool, "session_id", facts.session_version_order())
-        (merged.repartition("bucket").write.mode("overwrite")
+        (merged.hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(table_path))
 
