@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -772,75 +775,106 @@ def daily_safety_report(running_1d: DataFrame, behavior_1d: DataFrame, health_1d
 
 # ------------------------------------------------- (spark, root) entry points
 
+def _built_once(method: Callable[[SummaryInputs], DataFrame]) -> Callable[[SummaryInputs], DataFrame]:
+    """Keep the plan an accessor builds, so later callers get the same one."""
+    @functools.wraps(method)
+    def shared(self: SummaryInputs) -> DataFrame:
+        if method.__name__ not in self._built:
+            self._built[method.__name__] = method(self)
+        return self._built[method.__name__]
+    return shared
+
+
 class SummaryInputs:
     """Tables, the vehicle dimension, facts and summaries of one input folder.
 
-    Each accessor builds a lazy plan; jobs that need the same fact twice
-    share the plan, and Spark reuses identical exchanges within one query.
+    Each accessor builds a lazy plan once per instance; jobs that need the
+    same fact or summary twice share that plan, and Spark reuses identical
+    exchanges within one query.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.t = Tables(spark, root)
         self.dim = vehicle_dimension(self.t)
+        self._built: dict[str, DataFrame] = {}
 
+    @_built_once
     def running(self) -> DataFrame:
         return facts.fact_running(self.t.vehicle_track, self.dim)
 
+    @_built_once
     def cells(self) -> DataFrame:
         return facts.fact_battery_cell(self.t.vehicle_track, self.dim)
 
+    @_built_once
     def extremes(self) -> DataFrame:
         return facts.fact_battery_extreme(self.t.vehicle_track, self.dim)
 
+    @_built_once
     def behavior(self) -> DataFrame:
         return facts.fact_behavior(self.t.risk_events, self.dim)
 
+    @_built_once
     def alarms(self) -> DataFrame:
         return facts.fact_alarm(self.t.vehicle_track, self.dim, self.t.fault_codes)
 
+    @_built_once
     def sessions(self) -> DataFrame:
         return facts.fact_charge_session(self.t.charge_sessions, self.dim)
 
+    @_built_once
     def monitor(self) -> DataFrame:
         return facts.fact_charge_monitor(self.t.vehicle_track, self.dim)
 
+    @_built_once
     def links(self) -> DataFrame:
         return facts.link_session_samples(self.monitor(), self.sessions())
 
+    @_built_once
     def workorders(self) -> DataFrame:
         return facts.fact_workorder(self.t.biz_changes, self.dim)
 
+    @_built_once
     def complaints(self) -> DataFrame:
         return facts.fact_complaint(self.t.biz_changes, self.dim)
 
+    @_built_once
     def accidents(self) -> DataFrame:
         return facts.accident_latest(self.t.biz_changes, self.dim)
 
+    @_built_once
     def running_1d(self) -> DataFrame:
         described = facts.fact_running(self.t.vehicle_track, self.dim,
                                        carry=("model_name", "battery_type", "region_code"))
         temps = facts.cell_temperatures(self.t.vehicle_track)
         return vehicle_running_1d(described, temps, self.dim)
 
+    @_built_once
     def behavior_1d(self) -> DataFrame:
         return vehicle_behavior_1d(self.behavior(), self.running_1d())
 
+    @_built_once
     def health_1d(self) -> DataFrame:
         return battery_health_1d(self.cells(), self.extremes(), self.dim)
 
+    @_built_once
     def abnormal_1d(self) -> DataFrame:
         return battery_abnormal_1d(self.cells(), self.extremes(), self.alarms())
 
+    @_built_once
     def charging_1d(self) -> DataFrame:
         return vehicle_charging_1d(self.sessions(), self.links())
 
+    @_built_once
     def alarm_1d(self) -> DataFrame:
         return vehicle_alarm_1d(self.alarms(), self.workorders(), self.dim)
 
+    @_built_once
     def response_1d(self) -> DataFrame:
         return alarm_response_1d(self.spark, self.workorders())
 
+    @_built_once
     def complaint_1d(self) -> DataFrame:
         return complaint_1d(self.spark, self.complaints())
 

@@ -21,14 +21,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables under one root folder."""
+    """Lazy accessors for the input tables under one root folder.
+
+    Each table is opened once per instance: opening a large dataset lists its
+    files and reads a footer, which a query touching the same table from
+    several facts should pay only once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
         apply_job_settings(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
