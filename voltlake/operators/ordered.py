@@ -46,6 +46,9 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out = out.withColumn(prefix + c, shift(F.col(c)).over(w))
 
     # One row per (key, split): its last row (for prev) or first row (for next).
+    # It is aggregated from the input, not from the windowed rows, so the
+    # partial aggregate runs map-side and only one row per key and split per
+    # task is shuffled; the scan of this branch reads just the columns it needs.
     pick = F.max_by if direction == "prev" else F.min_by
     bounds = (base.groupBy(*keys, _SPLIT)
               .agg(pick(F.struct(*cols), F.struct(*order)).alias("_b")))
