@@ -19,6 +19,7 @@ from voltlake.operators.ordered import rank_desc, running_sum, time_split, with_
 from voltlake.operators.temporal import join_point_in_time, merge_latest, scd2_replay, scd2_step
 from voltlake.plans import dimensions, facts, summaries
 from voltlake.plans.dimensions import VEHICLE_COLUMNS
+from voltlake.sources import sinks
 from voltlake.sources.logs import TRACK_DDL
 
 VIN = "VINTEST0000000001"   # 17 characters
@@ -549,3 +550,76 @@ def test_abnormal_runs_break_on_gap_and_normal(spark):
     assert row["max_continuous_abnormal_min"] == 1
     assert row["total_abnormal_duration_min"] == 3
     assert row["max_voltage_diff_value"] == 200
+
+
+# ------------------------------------------------- folding load days
+
+def _fold_days(spark, path, days, versions_of_day, merge):
+    """Fold load days one by one; each day overwrites the partitions it returns."""
+    kept = None
+    for day in days:
+        rows = versions_of_day(day)
+        if kept is None:
+            kept = rows.limit(0).withColumn("first_dt", F.lit(None).cast("string"))
+        touched = merge(kept, rows, day)
+        sinks.write_partitions(touched, path, ("first_dt",))
+        kept = spark.read.schema(touched.schema).parquet(path)
+    return kept
+
+
+def test_session_fold_equals_newest_over_all_versions(spark, scratch_dir):
+    schema = StructType.fromDDL(
+        "session_id string, vin string, user_id string, pile_id string, station_id string, "
+        "plug_in_time timestamp, start_charge_time timestamp, end_charge_time timestamp, "
+        "pull_out_time timestamp, start_soc int, end_soc int, charged_energy bigint, "
+        "charged_amount bigint, session_status int, stop_reason string, dt string")
+    rng = random.Random(7)
+    base = dt.datetime(2026, 3, 1, 9)
+    days = [f"2026-03-{d:02d}" for d in range(1, 9)]
+    rows = []
+    for i in range(40):
+        plug = base + dt.timedelta(days=rng.randrange(0, 4), minutes=rng.randrange(0, 600))
+        load_days = sorted(rng.sample(range(len(days)), rng.randrange(1, 4)))
+        for n, d in enumerate(load_days):
+            end = plug + dt.timedelta(minutes=30 + 10 * n)
+            rows.append((f"S{i:03d}", VIN, "U1", "P1", "ST1",
+                         None if i == 5 else plug, plug, end, end, 200, 800 + n,
+                         1000 * (n + 1), 500, 2 if n + 1 < len(load_days) else 1, None,
+                         days[d]))
+    rows.append(rows[0])                                # an exact repeat of one version
+    rows.append(("S900", VIN, "U1", "P1", "ST1", base - dt.timedelta(days=20), None, None,
+                 None, None, None, None, None, 0, None, days[-1]))   # very late first version
+    versions = spark.createDataFrame(rows, schema)
+
+    kept = _fold_days(spark, f"{scratch_dir}/sessions", days,
+                      lambda d: versions.where(F.col("dt") == d), facts.merge_session_day)
+    want = {r["session_id"]: r.asDict()
+            for r in facts.latest_session_versions(versions).collect()}
+    got = kept.collect()
+    assert len(got) == len(want)
+    firsts = {r["session_id"]: r["first_dt"] for r in
+              versions.groupBy("session_id").agg(F.min("dt").alias("first_dt")).collect()}
+    for r in got:
+        d = r.asDict()
+        assert d.pop("first_dt") == firsts[r["session_id"]]
+        assert d == want[r["session_id"]]
+
+
+def test_ticket_fold_keeps_every_partition_and_prefers_the_day_on_ties(spark, scratch_dir):
+    schema = "workorder_id string, status int, update_time timestamp, dt string"
+    t = dt.datetime(2026, 3, 1, 12)
+    rows = [
+        ("W1", 1, t, "2026-03-01"), ("W2", 1, t, "2026-03-01"),
+        ("W3", 1, t, "2026-03-02"),
+        ("W1", 2, t + dt.timedelta(days=2), "2026-03-03"),     # update of an old ticket
+        ("W2", 3, t, "2026-03-03"),                            # same time as the kept row
+        ("W4", 1, None, "2026-03-03"),                         # no update time
+    ]
+    feed = spark.createDataFrame(rows, schema)
+    kept = _fold_days(spark, f"{scratch_dir}/workorders",
+                      ["2026-03-01", "2026-03-02", "2026-03-03"],
+                      lambda d: feed.where(F.col("dt") == d),
+                      lambda k, r, d: facts.merge_ticket_day(k, r, "workorder_id", d))
+    got = {r["workorder_id"]: (r["status"], r["first_dt"]) for r in kept.collect()}
+    assert got == {"W1": (2, "2026-03-01"), "W2": (3, "2026-03-01"),
+                   "W3": (1, "2026-03-02"), "W4": (1, "2026-03-03")}

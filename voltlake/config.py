@@ -54,8 +54,3 @@ REPORT_START = "2026-03-01"
 REPORT_END = "2026-03-14"
 RISK_HIGH_BELOW = 60.0
 RISK_MEDIUM_BELOW = 80.0
-
-# Merge lookbacks for accumulating snapshots (days).
-SESSION_LOOKBACK_DAYS = 7
-WORKORDER_LOOKBACK_DAYS = 30
-COMPLAINT_LOOKBACK_DAYS = 90

@@ -156,3 +156,31 @@ def merge_latest(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column
                        F.struct(*order).alias("_o"), *[F.col(k).alias(f"_k_{k}") for k in keys])
     best = ranked.groupBy(*[f"_k_{k}" for k in keys]).agg(F.max_by("_r", "_o").alias("_r"))
     return best.select("_r.*")
+
+
+def fold_day_into_latest(kept: DataFrame, day_rows: DataFrame, key: str,
+                         order: Sequence[Column], day: str,
+                         part: str = "first_dt") -> DataFrame:
+    """Fold one load day's versions into a table of the newest row per key.
+
+    ``kept`` holds one row per key, partitioned by ``part``: the load day the
+    key was first seen.  That value never changes, so a key never moves to
+    another partition and no partition ever empties.  The day's keys are
+    looked up in ``kept`` through its key and partition columns only; new
+    keys start in partition ``day``.  Only the partitions the day touches are
+    read whole and merged with the day's versions, so a late version of an
+    old key costs one old partition, not the whole history.
+
+    Returns every row of the touched partitions; written with dynamic
+    partition overwrite it replaces exactly them.  When ``order`` ties, the
+    day's version wins.  ``day_rows`` must not carry ``part``; the result has
+    the columns of ``kept``.
+    """
+    known = kept.select(key, part)
+    placed = (day_rows.join(known, key, "left")
+              .withColumn(part, F.coalesce(F.col(part), F.lit(day))))
+    touched = placed.select(part).distinct()
+    old = kept.join(touched, part, "left_semi")
+    pool = (old.withColumn("_arrived", F.lit(0))
+            .unionByName(placed.select(*kept.columns).withColumn("_arrived", F.lit(1))))
+    return merge_latest(pool, key, [*order, F.col("_arrived")]).drop("_arrived")

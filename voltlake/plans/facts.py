@@ -9,8 +9,6 @@ newest state of each key.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from voltlake import config
 from voltlake.functions import labels, units
 from voltlake.functions.keys import (MICROS_FMT, MILLIS_FMT, date_text, md5_key,
                                      seconds_between, whole_minutes)
-from voltlake.operators.temporal import join_point_in_time, merge_latest
+from voltlake.operators.temporal import fold_day_into_latest, join_point_in_time, merge_latest
 from voltlake.plans.dimensions import vehicle_dimension
 from voltlake.sources import changes
 from voltlake.sources.tables import Tables
@@ -268,21 +266,17 @@ def fact_charge_session(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     return shape_sessions(latest_session_versions(sessions), dim)
 
 
-def merge_session_day(history_raw: DataFrame, day_versions: DataFrame, day: _dt.date,
-                      lookback_days: int = config.SESSION_LOOKBACK_DAYS) -> DataFrame:
-    """Fold one load day's raw versions into the kept raw session versions.
+def merge_session_day(kept_raw: DataFrame, day_versions: DataFrame, day: str) -> DataFrame:
+    """Fold one load day's raw session versions into the kept newest versions.
 
-    History of the last ``lookback_days`` plug-in days is merged with the
-    day's versions by key; older sessions that receive a late version are
-    merged by key too, so no version is lost.  Returns the new kept versions
-    of every touched session (write them over the touched plug-in dates).
+    ``kept_raw`` is one raw row per session with a ``first_dt`` partition
+    column (the load day the session was first seen).  Sessions updated long
+    after they were plugged in are merged by key, so no version is lost,
+    however late it comes.  Returns the rows of every touched ``first_dt``
+    partition; write them with ``sinks.write_partitions(..., ("first_dt",))``.
     """
-    lo = F.date_sub(F.lit(day), lookback_days)
-    recent = history_raw.where(F.to_date("plug_in_time") >= lo)
-    touched_old = history_raw.join(day_versions.select("session_id").distinct(),
-                                   "session_id", "left_semi")
-    pool = recent.unionByName(touched_old).unionByName(day_versions).dropDuplicates()
-    return latest_session_versions(pool)
+    return fold_day_into_latest(kept_raw, day_versions, "session_id",
+                                session_version_order(), day)
 
 
 # ----------------------------------------------------------------- alarms
@@ -413,21 +407,15 @@ def accident_latest(feed: DataFrame, dim: DataFrame) -> DataFrame:
     return a.select(*ACCIDENT_COLUMNS)
 
 
-def merge_ticket_history(history: DataFrame, day_changes: DataFrame, key: str,
-                         date_col: str, day: _dt.date, lookback_days: int) -> DataFrame:
+def merge_ticket_day(kept: DataFrame, day_rows: DataFrame, key: str, day: str) -> DataFrame:
     """Fold a day's shaped ticket rows into the kept rows, newest per key.
 
-    History rows of the last ``lookback_days`` creation days plus any older
-    row whose key changes today are merged by key, newest ``update_time``
-    winning, so an update to an old ticket restates it instead of adding a
-    second row.
+    ``kept`` is one row per ticket with a ``first_dt`` partition column.  An
+    update to a ticket of any age restates its one row (newest
+    ``update_time`` wins, the day's row on a tie) instead of adding a second
+    row.  Returns the rows of every touched ``first_dt`` partition.
     """
-    lo = F.date_sub(F.lit(day), lookback_days)
-    recent = history.where(F.to_date(date_col) >= lo)
-    old = history.where(F.to_date(date_col) < lo).join(
-        day_changes.select(key).distinct(), key, "left_semi")
-    pool = recent.unionByName(old).unionByName(day_changes)
-    return merge_latest(pool, key, [F.col("update_time")])
+    return fold_day_into_latest(kept, day_rows, key, [F.col("update_time")], day)
 
 
 # ---------------------------------------------------------- history rows
