@@ -164,10 +164,10 @@ def fold_day_into_latest(kept: DataFrame, day_rows: DataFrame, key: str,
     """Fold one load day's versions into a table of the newest row per key.
 
     ``kept`` holds one row per key, partitioned by ``part``: the load day the
-    key was first seen.  That value never changes, so a key never moves to
-    another partition and no partition ever empties.  The day's keys are
-    looked up in ``kept`` through its key and partition columns only; new
-    keys start in partition ``day``.  Only the partitions the day touches are
+    key was first seen.  That value never changes, so a key (a null key too)
+    never moves to another partition and no partition ever empties.  The
+    day's keys are looked up in ``kept`` through its key and partition
+    columns only; new keys start in partition ``day``.  Only the partitions the day touches are
     read whole and merged with the day's versions, so a late version of an
     old key costs one old partition, not the whole history.
 
@@ -176,9 +176,10 @@ def fold_day_into_latest(kept: DataFrame, day_rows: DataFrame, key: str,
     day's version wins.  ``day_rows`` must not carry ``part``; the result has
     the columns of ``kept``.
     """
-    known = kept.select(key, part)
-    placed = (day_rows.join(known, key, "left")
-              .withColumn(part, F.coalesce(F.col(part), F.lit(day))))
+    known = kept.select(F.col(key).alias("_known_key"), F.col(part).alias("_known_part"))
+    placed = (day_rows.join(known, F.col(key).eqNullSafe(F.col("_known_key")), "left")
+              .withColumn(part, F.coalesce(F.col("_known_part"), F.lit(day)))
+              .drop("_known_key", "_known_part"))
     touched = placed.select(part).distinct()
     old = kept.join(touched, part, "left_semi")
     pool = (old.withColumn("_arrived", F.lit(0))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltlake import config
 from voltlake.functions import labels, units
@@ -324,6 +325,15 @@ def latest_tickets(feed: DataFrame, table: str, ddl: str) -> DataFrame:
     return merge_latest(ch, "_key", changes.latest_change_order())
 
 
+def ticket_versions(feed: DataFrame, table: str, ddl: str) -> DataFrame:
+    """Insert and update envelopes of one source table, with their load day
+    ``dt`` and record key ``_key``; the rows ``latest_tickets`` chooses from."""
+    key = changes.RECORD_KEYS[table]
+    payload = F.from_json("data", StructType.fromDDL(ddl))
+    return (feed.where((F.col("table") == table) & F.col("type").isin("insert", "update"))
+            .select(*changes.ENVELOPE_COLUMNS, "dt", payload[key].alias("_key")))
+
+
 WORKORDER_COLUMNS = [
     "workorder_id", "vin", "vehicle_sk", "alarm_record_id", "user_id", "alarm_trigger_time",
     "create_time", "assign_time", "contact_user_time", "rescue_arrive_time", "close_time",

@@ -3,11 +3,14 @@ export, the day runner, and the battery-pack and terminal-status jobs."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import units
+from voltlake.operators.temporal import fold_day_into_latest, merge_latest
 from voltlake.plans import facts, summaries
+from voltlake.sources import changes
 from voltlake.plans.dimensions import vehicle_dimension
 from voltlake.session import new_work_dir
 from voltlake.sources import sinks
@@ -200,15 +203,50 @@ def terminal_online_rate(events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- one day
 
-def run_day(spark: SparkSession, root: str, day: str, work: str) -> DataFrame:
+def advance_latest(spark: SparkSession, path: str, versions: DataFrame, day: str,
+                   key: str, order: list[Column]) -> DataFrame:
+    """Bring the newest-row table at ``path`` up to load day ``day``; read it back.
+
+    ``versions`` are all versions with their load day ``dt``.  With no table
+    at ``path`` yet, every version up to ``day`` is reduced to its newest row,
+    each key placed in the partition of the day it was first seen.  After
+    that, only the day's versions are read and folded in, rewriting just the
+    partitions they touch.
+    """
+    try:
+        kept = spark.read.parquet(path)
+    except AnalysisException:
+        kept = None
+    if kept is None:
+        upto = versions.where(F.col("dt") <= day)
+        firsts = upto.groupBy(F.col(key).alias("_first_key")).agg(
+            F.min("dt").alias("first_dt"))
+        newest = merge_latest(upto, key, order)
+        touched = (newest.join(firsts, F.col(key).eqNullSafe(F.col("_first_key")))
+                   .drop("_first_key"))
+    else:
+        touched = fold_day_into_latest(kept, versions.where(F.col("dt") == day),
+                                       key, order, day)
+    sinks.write_partitions(touched, path, ("first_dt",))
+    return spark.read.parquet(path)
+
+
+def run_day(spark: SparkSession, root: str, day: str, work: str,
+            state: str | None = None) -> DataFrame:
     """Run one business day end to end and return a row count per step.
 
     Dimensions are rebuilt from the snapshots; the day's arrivals are merged
     into the facts; the summaries, the report and its export follow.  Every
     intermediate table is written under ``work``, so later steps read
     storage, not a growing plan, and a lost executor only redoes one step.
+
+    ``state`` keeps the newest raw version of every charging session and
+    ticket between days (default: under ``work``).  Run day after day with
+    the same ``state``, a day reads only its own session and ticket changes;
+    the first run loads every change up to ``day``.
     """
     t = Tables(spark, root)
+    state = state or f"{work}/state"
     log = []
 
     def save(name: str, df: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
@@ -229,12 +267,22 @@ def run_day(spark: SparkSession, root: str, day: str, work: str) -> DataFrame:
     alarms = save("fact_alarm", facts.fact_alarm(arrived, dim, t.fault_codes), ("dt",))
     behavior = save("fact_behavior", facts.fact_behavior(
         t.risk_events.where(F.col("dt") == day), dim), ("dt",))
-    sessions = save("fact_charge_session", facts.fact_charge_session(
-        t.charge_sessions.where(F.col("dt") <= day), dim))
+    session_state = advance_latest(spark, f"{state}/charge_session_versions",
+                                   t.charge_sessions, day, "session_id",
+                                   facts.session_version_order())
+    sessions = save("fact_charge_session",
+                    facts.shape_sessions(session_state.drop("first_dt"), dim))
     monitor = save("fact_charge_monitor", facts.fact_charge_monitor(arrived, dim), ("dt",))
-    feed = t.biz_changes.where(F.col("dt") <= day)
-    workorders = save("fact_workorder", facts.fact_workorder(feed, dim))
-    complaints = save("fact_complaint", facts.fact_complaint(feed, dim))
+    ticket_state = {
+        table: advance_latest(spark, f"{state}/{table}_versions",
+                              facts.ticket_versions(t.biz_changes, table, ddl), day, "_key",
+                              changes.latest_change_order())
+        for table, ddl in (("alarm_workorder", changes.WORKORDER_DDL),
+                           ("safety_complaint", changes.COMPLAINT_DDL))}
+    workorders = save("fact_workorder",
+                      facts.fact_workorder(ticket_state["alarm_workorder"], dim))
+    complaints = save("fact_complaint",
+                      facts.fact_complaint(ticket_state["safety_complaint"], dim))
     links = save("link_session_samples", facts.link_session_samples(monitor, sessions))
     r1 = save("vehicle_running_1d", summaries.vehicle_running_1d(running, cells, dim))
     b1 = save("vehicle_behavior_1d", summaries.vehicle_behavior_1d(behavior, r1))
