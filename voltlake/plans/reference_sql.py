@@ -561,6 +561,31 @@ FROM co_p p LEFT JOIN vdim v ON p.vin = v.vin
 
 FACT_COMPLAINT_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_COMPLAINT_CTE + "\nSELECT * FROM fco"
 
+ACCIDENT_LATEST_SQL = "WITH " + VEHICLE_DIM_CTE + """,
+ac_env AS (
+  SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
+  WHERE "table" = 'accident_report' AND type IN ('insert', 'update')
+),
+ac_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY data->>'$.report_id'
+      ORDER BY ts DESC, CASE type WHEN 'update' THEN 1 ELSE 0 END DESC, data DESC) AS rn
+    FROM ac_env) WHERE rn = 1
+),
+ac_p AS (
+  SELECT data->>'$.report_id' AS report_id, data->>'$.vin' AS vin,
+    to_timestamp(CAST(data->>'$.accident_time' AS BIGINT)) AS accident_time,
+    data->>'$.accident_level' AS accident_level, data->>'$.road_condition' AS road_condition,
+    data->>'$.weather' AS weather, CAST(data->>'$.is_fire' AS INT) AS is_fire,
+    CAST(data->>'$.casualties' AS INT) AS casualties, epoch_ms(ts) AS update_time
+  FROM ac_latest
+)
+SELECT p.report_id, p.vin, coalesce(v.vehicle_sk, '-1') AS vehicle_sk, accident_time,
+  accident_level, road_condition, weather, is_fire, casualties, update_time,
+  strftime(CAST(timezone('UTC', accident_time) AS DATE), '%Y-%m-%d') AS dt
+FROM ac_p p LEFT JOIN vdim v ON p.vin = v.vin
+  AND CAST(timezone('UTC', accident_time) AS DATE) BETWEEN v.start_date AND v.end_date"""
+
 VEHICLE_BEHAVIOR_1D_SQL = ("WITH " + VEHICLE_DIM_CTE + "," + TRACK_CTE + "," + FACT_RUNNING_CTE
                            + "," + FACT_BATTERY_CELL_CTE + "," + VEHICLE_RUNNING_1D_CTE + ","
                            + FACT_BEHAVIOR_CTE + """,
