@@ -82,6 +82,7 @@ REFERENCE_SQL = {
     "link_session_samples": reference_sql.LINK_SESSION_SAMPLES_SQL,
     "peak_station_concurrency": reference_sql.PEAK_STATION_CONCURRENCY_SQL,
     "fact_complaint": reference_sql.FACT_COMPLAINT_SQL,
+    "team_response_quarterly": reference_sql.TEAM_RESPONSE_QUARTERLY_SQL,
     "accident_latest": reference_sql.ACCIDENT_LATEST_SQL,
     "vehicle_behavior_1d": reference_sql.VEHICLE_BEHAVIOR_1D_SQL,
     "battery_abnormal_1d": reference_sql.BATTERY_ABNORMAL_1D_SQL,

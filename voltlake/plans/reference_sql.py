@@ -417,6 +417,23 @@ FROM wo_p p LEFT JOIN vdim v ON p.vin = v.vin
 
 FACT_WORKORDER_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_WORKORDER_CTE + "\nSELECT * FROM fw"
 
+TEAM_RESPONSE_QUARTERLY_SQL = "WITH " + VEHICLE_DIM_CTE + "," + FACT_WORKORDER_CTE + """,
+tq AS (
+  SELECT coalesce(rescue_team_id, 'Unknown') AS team_id,
+    CAST(year(timezone('UTC', create_time)) AS VARCHAR) || '-Q'
+      || CAST(quarter(timezone('UTC', create_time)) AS VARCHAR) AS quarter,
+    response_lag_sec,
+    (epoch_us(rescue_arrive_time) - epoch_us(create_time)) / 60000000.0 AS arrive_min
+  FROM fw WHERE create_time IS NOT NULL
+)
+SELECT team_id, quarter, count(*) AS workorder_cnt, avg(response_lag_sec) AS avg_response_lag_sec,
+  count(*) FILTER (WHERE response_lag_sec > 300) AS timeout_cnt,
+  avg(arrive_min) AS avg_rescue_arrival_min,
+  CASE WHEN count(arrive_min) <> 0
+    THEN count(*) FILTER (WHERE arrive_min > 30) / count(arrive_min) * 100 END
+    AS rescue_over_30min_share
+FROM tq GROUP BY team_id, quarter"""
+
 CHANGE_HISTORY_SQL = """
 WITH env AS (
   SELECT DISTINCT database, "table", type, ts, data FROM biz_changes
