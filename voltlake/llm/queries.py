@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import anomalies, decontamination, language, near_duplicates, packing, secret_scan, token_lengths, web_archive
+from voltlake.llm import anomalies, decontamination, language, near_duplicates, packing, passages, repeated_bytes, secret_scan, token_lengths, web_archive
 from voltlake.llm.tables import bounded_sample, read_table, written
 from voltlake.session import new_work_dir
 
@@ -23,6 +23,11 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, also if some words differ."""
+    return passages.find_passages(read_table(spark, folder, "documents"))
+
+
 def secret_models(docs: DataFrame) -> secret_scan.MarkovModels:
     return secret_scan.train(written(secret_scan.labelled_strings(bounded_sample(docs, "doc_id", SECRET_SAMPLE)), "secret-strings"))
 
@@ -62,6 +67,11 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps without byte strings that occur elsewhere."""
+    return repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary())
