@@ -443,15 +443,13 @@ def test_alarm_response_sla_and_median(spark):
 
 # --------------------------------------------------------------- windows
 
-def test_peak_concurrency_room_example(spark):
-    def t(m):
-        return dt.datetime(2024, 1, 1, 11, m)
-    rows = [("A", t(11), t(13)), ("A", t(12), t(30)), ("A", t(14), None), ("A", t(19), None),
-            ("A", t(23), None)]
-    df = spark.createDataFrame(rows, "room string, enter timestamp, leave timestamp")
-    out = sequences.peak_concurrency(df, "room", "enter", "leave").collect()
-    assert len(out) == 1
-    assert out[0]["peak_cnt"] == 4 and out[0]["peak_minutes"] == 7.0
+def test_peak_concurrency_counts_open_visits(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2026, 3, 2, hour, minute)
+    rows = [("S1", at(8), at(9, 30)), ("S1", at(9), at(9, 45)), ("S1", at(9, 15), None)]
+    df = spark.createDataFrame(rows, "station string, plug timestamp, pull timestamp")
+    out = sequences.peak_concurrency(df, "station", "plug", "pull").collect()
+    assert [(r["peak_cnt"], r["peak_minutes"]) for r in out] == [(3, 15.0)]
 
 
 def test_peak_concurrency_nets_equal_instants(spark):
@@ -464,14 +462,13 @@ def test_peak_concurrency_nets_equal_instants(spark):
     assert out[0]["peak_minutes"] == 20.0
 
 
-def test_rising_streak_price_example(spark):
-    closes = {"001": [90, 100, 120, 80, 100], "002": [40, 30, 20, 10, 60]}
-    rows = [(k, dt.date(2024, 10, 9 + i), float(v)) for k, vs in closes.items()
-            for i, v in enumerate(vs)]
+def test_rising_streak_of_daily_charge(spark):
+    soc = {"V1": [50.0, 55.0, 61.0, 64.0, 30.0], "V2": [80.0, 70.0, 75.0, 60.0, 60.0]}
+    rows = [(k, dt.date(2026, 3, 1 + i), v) for k, vs in soc.items() for i, v in enumerate(vs)]
     df = spark.createDataFrame(rows, "k string, day date, v double")
     out = {r["k"]: r["longest_streak"] for r in
            sequences.longest_rising_streak(df, "k", "day", "v").collect()}
-    assert out == {"001": 2, "002": 1}
+    assert out == {"V1": 3, "V2": 1}
 
 
 def test_trimmed_mean(spark):

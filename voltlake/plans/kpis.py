@@ -283,7 +283,8 @@ def period_rollup(running_1d: DataFrame) -> DataFrame:
 def period_compare(running_1d: DataFrame) -> DataFrame:
     """Weekly mileage per vehicle with week-on-week and year-on-year change and rank."""
     wk = (running_1d.groupBy("vin", F.date_trunc("week", F.to_date("stat_date")).alias("_w"))
-          .agg(F.sum("total_mileage").alias("total_mileage"))
+          # Exact sums: the rank below joins on them, whatever the order of adding.
+          .agg(F.sum(F.col("total_mileage").cast("decimal(24,6)")).cast("double").alias("total_mileage"))
           .withColumn("_w", F.to_date("_w")))
     prev = wk.select("vin", F.date_add("_w", 7).alias("_w"),
                      F.col("total_mileage").alias("prev_week_mileage"))

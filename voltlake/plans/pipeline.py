@@ -3,6 +3,8 @@ export, the day runner, and the battery-pack and terminal-status jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,54 +153,92 @@ def embedded_database_url(work: str, name: str) -> str:
 
 # ----------------------------------------------------------- battery packs
 
+CHEMISTRIES = ("LFP", "NCM", "NCA", "LTO", "LMO")
+
+
 def dim_battery_pack(packs: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Battery packs with supplier name, chemistry and production date."""
-    s = suppliers.select("supplier_id", "supplier_name")
-    p = packs.join(s, "supplier_id", "left")
-    cm = F.col("cell_model")
-    batch8 = F.substring("production_batch", 1, 8)
-    return p.select(
-        "pack_code", "vin", "supplier_id",
-        F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name"),
-        "cell_model",
-        F.when(cm.like("%LFP%"), "LFP").when(cm.like("%NCM%"), "NCM").otherwise("Other")
-        .alias("chemistry"),
-        "cell_count", "group_count", "rated_voltage",
-        F.lit(None).cast("double").alias("pack_capacity"),
-        F.regexp_replace(batch8, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3").alias("production_date"),
-        "dt")
+    """Battery packs by snapshot day, with supplier name, chemistry and production date.
+
+    A supplier's name is its newest known one.  The chemistry is the one that
+    the cell model names; a model that names none or several has none.  A batch
+    that does not begin with a real date has no production date.
+    """
+    names = (suppliers.where("supplier_name is not null").groupBy("supplier_id")
+             .agg(F.max_by("supplier_name", "dt").alias("supplier_name")))
+    model = F.upper("cell_model")
+    named = F.filter(F.array(*(F.when(model.contains(c), c) for c in CHEMISTRIES)),
+                     lambda c: c.isNotNull())
+    made = F.try_to_timestamp(F.substring("production_batch", 1, 8), F.lit("yyyyMMdd"))
+    return packs.dropDuplicates(["dt", "pack_code", "vin"]).join(names, "supplier_id", "left").select(
+        "dt", "pack_code", "vin", "supplier_id", "supplier_name", "cell_model",
+        F.when(F.size(named) == 1, named[0]).alias("chemistry"), "cell_count", "group_count",
+        "rated_voltage", F.to_date(made).alias("production_date"))
 
 
 # ------------------------------------------------------- terminal status
 
+def terminal_connections(events: DataFrame) -> DataFrame:
+    """``vin``, ``start`` and ``end`` of each connection that a logout ends.
+
+    It began its duration before the logout or, without one, at the login just
+    before.  Where two overlap, the time counts once.
+    """
+    edges = (events.where("event_type in ('LOGIN', 'LOGOUT') and vin is not null and event_time is not null")
+             .select("vin", "event_time", "event_type", "duration").distinct())
+    order = Window.partitionBy("vin").orderBy("event_time", "event_type")
+    login = F.when(F.lag("event_type").over(order) == "LOGIN", F.lag("event_time").over(order))
+    known = F.col("event_time") - F.make_dt_interval(secs=F.col("duration"))
+    spans = (edges.withColumn("start", F.when(F.col("duration") > 0, known).otherwise(login))
+             .where("event_type = 'LOGOUT' and start is not null")
+             .select("vin", "start", F.col("event_time").alias("end")))
+    before = Window.partitionBy("vin").orderBy("end", "start").rowsBetween(Window.unboundedPreceding, -1)
+    return (spans.withColumn("start", F.greatest("start", F.max("end").over(before)))
+            .where("start < end"))
+
+
 def terminal_online_rate(events: DataFrame) -> DataFrame:
-    """Per vehicle-day terminal logins, logouts, errors and online share.
+    """Per vehicle-day terminal logins, logouts, errors, online minutes and share of the day.
 
-    ``events`` holds ``vin, ts, event_type (LOGIN, LOGOUT, ERROR), err_code``.
-    An online session runs from a login to the vin's next logout; its time
-    counts on the login day.  Only login and logout events enter the ordered
-    window, so error bursts do not inflate it.
+    A connection over midnight counts on each day for the time it has there.
+    """
+    day = F.explode(F.sequence(F.to_date("start"), F.to_date("end")))
+    begin = F.greatest("start", F.col("day").cast("timestamp"))
+    until = F.least("end", F.date_add("day", 1).cast("timestamp"))
+    online = (terminal_connections(events).withColumn("day", day)
+              .groupBy("vin", F.date_format("day", "yyyy-MM-dd").alias("stat_date"))
+              .agg((F.sum(F.unix_micros(until) - F.unix_micros(begin)) / 60000000).alias("online_minutes")))
+    # Re-sent copies of an event count once; the first step of the count is within tasks.
+    ev = (events.where("vin is not null and event_time is not null").drop("dt").distinct()
+          .groupBy("vin", F.date_format("event_time", "yyyy-MM-dd").alias("stat_date")))
+    counts = ev.agg(*(F.count_if(F.col("event_type") == kind).alias(f"{kind.lower()}_cnt")
+                      for kind in ("LOGIN", "LOGOUT", "ERROR")))
+    zero = lambda c, z: F.coalesce(F.col(c), F.lit(z)).alias(c)
+    return (counts.join(online, ["vin", "stat_date"], "full")
+            .select("vin", "stat_date", zero("login_cnt", 0), zero("logout_cnt", 0), zero("error_cnt", 0),
+                    zero("online_minutes", 0.0))
+            .withColumn("online_rate", F.col("online_minutes") / 14.4))
+
+
+# ------------------------------------------------------------ maintenance
+
+def maintenance_summary(feed: DataFrame) -> DataFrame:
+    """Repair orders per vehicle and month of their start: hours, cost and parts.
+
+    Only the newest envelope of an order counts, so repeated or late ones change
+    nothing.
     """
-    ev = events.withColumn("dt", F.date_format(F.to_date("ts"), "yyyy-MM-dd"))
-    edges = ev.where(F.col("event_type").isin("LOGIN", "LOGOUT"))
-    w = Window.partitionBy("vin").orderBy("ts", "event_type")
-    nxt_type = F.lead("event_type").over(w)
-    nxt_ts = F.lead("ts").over(w)
-    online = (edges.select("vin", "dt", "ts", "event_type", nxt_type.alias("nt"),
-                           nxt_ts.alias("nts"))
-              .where((F.col("event_type") == "LOGIN") & (F.col("nt") == "LOGOUT"))
-              .groupBy("vin", "dt")
-              .agg(F.sum((F.unix_micros("nts") - F.unix_micros("ts")) / 1000000)
-                   .alias("online_sec")))
-    counts = ev.groupBy("vin", "dt").agg(
-        F.count(F.when(F.col("event_type") == "LOGIN", 1)).alias("login_cnt"),
-        F.count(F.when(F.col("event_type") == "LOGOUT", 1)).alias("logout_cnt"),
-        F.count(F.when(F.col("event_type") == "ERROR", 1)).alias("error_cnt"))
-    j = counts.join(online, ["vin", "dt"], "left")
-    sec = F.coalesce(F.col("online_sec"), F.lit(0.0))
-    return j.select("vin", F.col("dt").alias("stat_date"), "login_cnt", "logout_cnt",
-                    "error_cnt", (sec / 60).alias("online_minutes"),
-                    F.least(sec / 86400 * 100, F.lit(100.0)).alias("online_rate"))
+    versions = facts.ticket_versions(feed, "maintenance_order", changes.MAINTENANCE_DDL)
+    newest = (versions.groupBy("_key").agg(F.max(F.struct("ts", changes.change_rank(F.col("type")).alias("rank"), "data")).alias("e"))
+              .select(F.from_json("e.data", changes.MAINTENANCE_DDL).alias("p")).select("p.*")
+              .where("order_id is not null and vin is not null and repair_start_time is not null"))
+    parts = F.filter(F.transform(F.split("repair_parts_list", ";"), lambda x: F.trim(x)), lambda x: x != "")
+    hours = (F.col("repair_end_time") - F.col("repair_start_time")) / 3600
+    month = F.date_format(F.timestamp_seconds("repair_start_time"), "yyyy-MM").alias("month")
+    return (newest.withColumn("names", F.coalesce(parts, F.array().cast("array<string>"))).groupBy("vin", month).agg(
+        F.count("*").alias("order_cnt"), F.count_if(F.col("repair_end_time").isNull()).alias("open_cnt"),
+        F.coalesce(F.sum(hours), F.lit(0.0)).alias("repair_hours"), F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total_cost"),
+        F.sum(F.size("names")).cast("bigint").alias("part_cnt"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("parts")))
 
 
 # ------------------------------------------------------------- one day
@@ -231,8 +271,36 @@ def advance_latest(spark: SparkSession, path: str, versions: DataFrame, day: str
     return spark.read.parquet(path)
 
 
+def merge_arrivals(spark: SparkSession, path: str, rows: DataFrame, day: str,
+                   build: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str | None]:
+    """Add the rows that arrived up to load day ``day`` to the fact at ``path``.
+
+    ``build`` makes the fact from the arrivals since the load before.  Event days
+    they touch are rewritten, with their rows from other loads kept.  Returns
+    the whole fact and the first event day touched.
+    """
+    try:
+        old = spark.read.parquet(path)
+    except AnalysisException:
+        old = None
+    since = old.where(F.col("load_dt") < day).agg(F.max("load_dt")).first()[0] if old is not None else None
+    arrived = rows.where(F.col("dt") <= day)
+    new = build(arrived.where(F.col("dt") > since) if since else arrived).withColumn("load_dt", F.lit(day))
+    new.write.mode("overwrite").parquet(f"{path}_arrivals/load_dt={day}")
+    new = spark.read.schema(new.schema).parquet(f"{path}_arrivals/load_dt={day}")
+    pool = new
+    if old is not None:
+        old = spark.read.schema(new.schema).parquet(path)
+        stale = old.where(F.col("load_dt") == day).select("dt")
+        touched = new.select("dt").unionByName(stale).distinct()
+        pool = old.join(touched, "dt", "left_semi").where(F.col("load_dt") != day).unionByName(new)
+    sinks.write_partitions(pool, path)
+    return spark.read.schema(new.schema).parquet(path).drop("load_dt"), new.agg(F.min("dt")).first()[0]
+
+
 def run_day(spark: SparkSession, root: str, day: str, work: str,
-            state: str | None = None) -> DataFrame:
+            state: str | None = None, database: str | None = None,
+            driver: str | None = None) -> DataFrame:
     """Run one business day end to end and return a row count per step.
 
     Dimensions are rebuilt from the snapshots; the day's arrivals are merged
@@ -243,7 +311,10 @@ def run_day(spark: SparkSession, root: str, day: str, work: str,
     ``state`` keeps the newest raw version of every charging session and
     ticket between days (default: under ``work``).  Run day after day with
     the same ``state``, a day reads only its own session and ticket changes;
-    the first run loads every change up to ``day``.
+    the first run loads every change up to ``day``.  Run with the same ``work``,
+    late rows join the event days they belong to, and every summary from the
+    first touched day on is made anew.  The report is written as text and, if the
+    URL of a ``database`` is given, to a table there.
     """
     t = Tables(spark, root)
     state = state or f"{work}/state"
@@ -259,20 +330,38 @@ def run_day(spark: SparkSession, root: str, day: str, work: str,
         log.append((name, out.count()))
         return out
 
+    first_days = []
+
+    def merge(name: str, rows: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        fact, first = merge_arrivals(spark, f"{work}/{name}", rows, day, build)
+        first_days.append(first)
+        log.append((name, fact.count()))
+        return fact
+
     dim = save("dim_vehicle", vehicle_dimension(t))
-    arrived = t.vehicle_track.where(F.col("dt") == day)
-    running = save("fact_running", facts.fact_running(arrived, dim), ("dt",))
-    cells = save("fact_battery_cell", facts.fact_battery_cell(arrived, dim), ("dt",))
-    extremes = save("fact_battery_extreme", facts.fact_battery_extreme(arrived, dim), ("dt",))
-    alarms = save("fact_alarm", facts.fact_alarm(arrived, dim, t.fault_codes), ("dt",))
-    behavior = save("fact_behavior", facts.fact_behavior(
-        t.risk_events.where(F.col("dt") == day), dim), ("dt",))
+    track = t.vehicle_track
+    running = merge("fact_running", track, lambda x: facts.fact_running(x, dim))
+    cells = merge("fact_battery_cell", track, lambda x: facts.fact_battery_cell(x, dim))
+    extremes = merge("fact_battery_extreme", track, lambda x: facts.fact_battery_extreme(x, dim))
+    alarms = merge("fact_alarm", track, lambda x: facts.fact_alarm(x, dim, t.fault_codes))
+    behavior = merge("fact_behavior", t.risk_events, lambda x: facts.fact_behavior(x, dim))
+    monitor = merge("fact_charge_monitor", track, lambda x: facts.fact_charge_monitor(x, dim))
+    since = min((d for d in first_days if d), default=day)
+    fresh = lambda fact: fact.where(F.col("dt") >= since)
+
+    def save_days(name: str, df: DataFrame) -> DataFrame:
+        """Replace the days from ``since`` on and return the whole summary."""
+        out = df.where(F.col("stat_date") >= since).withColumn("dt", F.col("stat_date"))
+        sinks.write_partitions(out, f"{work}/{name}")
+        whole = spark.read.schema(out.schema).parquet(f"{work}/{name}").drop("dt")
+        log.append((name, whole.count()))
+        return whole
+
     session_state = advance_latest(spark, f"{state}/charge_session_versions",
                                    t.charge_sessions, day, "session_id",
                                    facts.session_version_order())
     sessions = save("fact_charge_session",
                     facts.shape_sessions(session_state.drop("first_dt"), dim))
-    monitor = save("fact_charge_monitor", facts.fact_charge_monitor(arrived, dim), ("dt",))
     ticket_state = {
         table: advance_latest(spark, f"{state}/{table}_versions",
                               facts.ticket_versions(t.biz_changes, table, ddl), day, "_key",
@@ -284,19 +373,20 @@ def run_day(spark: SparkSession, root: str, day: str, work: str,
     complaints = save("fact_complaint",
                       facts.fact_complaint(ticket_state["safety_complaint"], dim))
     links = save("link_session_samples", facts.link_session_samples(monitor, sessions))
-    r1 = save("vehicle_running_1d", summaries.vehicle_running_1d(running, cells, dim))
-    b1 = save("vehicle_behavior_1d", summaries.vehicle_behavior_1d(behavior, r1))
-    h1 = save("battery_health_1d", summaries.battery_health_1d(cells, extremes, dim))
-    a1 = save("battery_abnormal_1d", summaries.battery_abnormal_1d(cells, extremes, alarms))
+    r1 = save_days("vehicle_running_1d", summaries.vehicle_running_1d(fresh(running), fresh(cells), dim))
+    b1 = save_days("vehicle_behavior_1d", summaries.vehicle_behavior_1d(fresh(behavior), r1))
+    h1 = save_days("battery_health_1d", summaries.battery_health_1d(fresh(cells), fresh(extremes), dim))
+    a1 = save_days("battery_abnormal_1d", summaries.battery_abnormal_1d(fresh(cells), fresh(extremes), fresh(alarms)))
     c1 = save("vehicle_charging_1d", summaries.vehicle_charging_1d(sessions, links))
-    v1 = save("vehicle_alarm_1d", summaries.vehicle_alarm_1d(alarms, workorders, dim))
+    v1 = save_days("vehicle_alarm_1d", summaries.vehicle_alarm_1d(fresh(alarms), workorders, dim))
     resp = save("alarm_response_1d", summaries.alarm_response_1d(spark, workorders,
                                                                  start=day, end=day))
     comp = save("complaint_1d", summaries.complaint_1d(spark, complaints, start=day, end=day))
     report = save("daily_safety_report", summaries.daily_safety_report(
         r1, b1, h1, a1, c1, v1, resp, comp, start=day, end=day))
-    export_daily_report(report, f"{work}/report_text",
-                        embedded_database_url(work, "reportdb"), driver=DERBY_DRIVER)
+    sinks.export_text(report.coalesce(1), f"{work}/report_text")
+    if database:
+        sinks.export_jdbc(report, database, "ads_safe_daily_report", driver=driver)
     log.append(("export", report.count()))
     return spark.createDataFrame(log, "step string, row_cnt bigint")
 
@@ -312,7 +402,8 @@ def run_late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     day = t.vehicle_master.agg(F.max("dt")).first()[0]
-    return run_day(spark, root, day, new_work_dir(spark, "day-run"))
+    work = new_work_dir(spark, "day-run")
+    return run_day(spark, root, day, work, database=embedded_database_url(work, "reportdb"), driver=DERBY_DRIVER)
 
 
 def run_export_daily_report(spark: SparkSession, root: str) -> DataFrame:
@@ -325,3 +416,16 @@ def run_export_daily_report(spark: SparkSession, root: str) -> DataFrame:
     export_daily_report(report, f"{work}/report_text", url, driver=DERBY_DRIVER)
     return (spark.read.format("jdbc").option("url", url).option("driver", DERBY_DRIVER)
             .option("dbtable", "ads_safe_daily_report").load())
+
+
+def run_dim_battery_pack(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dim_battery_pack(t.battery_pack, t.supplier_info)
+
+
+def run_terminal_online_rate(spark: SparkSession, root: str) -> DataFrame:
+    return terminal_online_rate(Tables(spark, root).vehicle_sys)
+
+
+def run_maintenance_summary(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance_summary(Tables(spark, root).biz_changes)

@@ -34,7 +34,13 @@ def write_bucketed(df: DataFrame, table: str, buckets: int, *, key: str = "vin",
     """Save a fact as a catalog table bucketed by ``key`` and sorted in files.
 
     Later joins and windows on ``key`` read the buckets without a shuffle.
+    If the table exists, only the partitions that ``df`` produces are replaced.
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        df.select(spark.table(table).columns).write.mode("overwrite").insertInto(table)
+        return
     w = (df.write.mode("overwrite").format(fmt).bucketBy(buckets, key)
          .sortBy(*sort_by).partitionBy(*partition_cols))
     if path:
@@ -98,10 +104,9 @@ def archive_cold(spark: SparkSession, hot_table: str, cold_path: str, run_date:
 
     For each cold ``dt``: copy it to ``cold_path`` (dynamic partition
     overwrite, so a rerun rewrites the same folder), read the copy back and
-    compare row counts, and only then drop the partition from the hot table.
-    Dropping an external table's partition removes it from every reader
-    without deleting files here; storage clean-up of unreferenced folders
-    belongs to the storage lifecycle.  Returns the moved dates.
+    compare row counts, and only then drop its partitions from the hot table.
+    The hot table is a managed one, so the catalog removes the files of a
+    dropped partition.  Returns the moved dates.
     """
     cutoff = (_dt.date.fromisoformat(run_date) - _dt.timedelta(days=keep_days)).isoformat()
     hot = spark.table(hot_table)
@@ -115,6 +120,12 @@ def archive_cold(spark: SparkSession, hot_table: str, cold_path: str, run_date:
         copied = spark.read.parquet(cold_path).where(F.col("dt") == day).count()
         if copied != expected:
             raise RuntimeError(f"archive of dt={day}: copied {copied} rows, expected {expected}")
-        spark.sql(f"ALTER TABLE {hot_table} DROP IF EXISTS PARTITION (dt='{day}')")
+        specs = [dict(p.split("=", 1) for p in r["partition"].split("/"))
+                 for r in spark.sql(f"SHOW PARTITIONS {hot_table} PARTITION (dt='{day}')").collect()]
+        drops = ", ".join("PARTITION (" + ", ".join(f"{k}='{v}'" for k, v in spec.items()) + ")"
+                          for spec in specs)
+        spark.sql(f"ALTER TABLE {hot_table} DROP {drops}")
+        if not spark.table(hot_table).where(F.col("dt") == day).isEmpty():
+            raise RuntimeError(f"archive of dt={day}: rows are still in {hot_table}")
         moved.append(day)
     return moved
