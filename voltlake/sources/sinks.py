@@ -102,30 +102,30 @@ def archive_cold(spark: SparkSession, hot_table: str, cold_path: str, run_date:
                  keep_days: int = 365) -> list[str]:
     """Move partitions older than ``keep_days`` from a hot table to cold storage.
 
-    For each cold ``dt``: copy it to ``cold_path`` (dynamic partition
-    overwrite, so a rerun rewrites the same folder), read the copy back and
-    compare row counts, and only then drop its partitions from the hot table.
+    All cold days are copied to ``cold_path`` (dynamic partition overwrite, so a
+    rerun rewrites the same folders) and read back; only if every day has its
+    count of rows there are their partitions dropped from the hot table.
     The hot table is a managed one, so the catalog removes the files of a
     dropped partition.  Returns the moved dates.
     """
     cutoff = (_dt.date.fromisoformat(run_date) - _dt.timedelta(days=keep_days)).isoformat()
-    hot = spark.table(hot_table)
-    cold_days = sorted(r["dt"] for r in hot.where(F.col("dt") < cutoff)
-                       .select("dt").distinct().collect())
-    moved = []
-    for day in cold_days:
-        part = spark.table(hot_table).where(F.col("dt") == day)
-        expected = part.count()
-        write_partitions(part, cold_path, [c for c in ("dt", "hr") if c in part.columns])
-        copied = spark.read.parquet(cold_path).where(F.col("dt") == day).count()
-        if copied != expected:
-            raise RuntimeError(f"archive of dt={day}: copied {copied} rows, expected {expected}")
-        specs = [dict(p.split("=", 1) for p in r["partition"].split("/"))
-                 for r in spark.sql(f"SHOW PARTITIONS {hot_table} PARTITION (dt='{day}')").collect()]
-        drops = ", ".join("PARTITION (" + ", ".join(f"{k}='{v}'" for k, v in spec.items()) + ")"
-                          for spec in specs)
-        spark.sql(f"ALTER TABLE {hot_table} DROP {drops}")
-        if not spark.table(hot_table).where(F.col("dt") == day).isEmpty():
-            raise RuntimeError(f"archive of dt={day}: rows are still in {hot_table}")
-        moved.append(day)
-    return moved
+    cold = spark.table(hot_table).where(F.col("dt") < cutoff)
+
+    def counts(df: DataFrame) -> dict[str, int]:
+        return {r["dt"]: r["count"] for r in df.groupBy("dt").count().collect()}
+
+    expected = counts(cold)
+    if not expected:
+        return []
+    write_partitions(cold, cold_path, [c for c in ("dt", "hr") if c in cold.columns])
+    copied = counts(spark.read.schema(cold.schema).parquet(cold_path))
+    if wrong := {day: copied.get(day, 0) for day, n in expected.items() if copied.get(day, 0) != n}:
+        raise RuntimeError(f"archive of {hot_table}: copied {wrong}, expected {expected}")
+    specs = [dict(part.split("=", 1) for part in r["partition"].split("/"))
+             for r in spark.sql(f"SHOW PARTITIONS {hot_table}").collect()]
+    drops = ", ".join("PARTITION (" + ", ".join(f"{k}='{v}'" for k, v in spec.items()) + ")"
+                      for spec in specs if spec["dt"] in expected)
+    spark.sql(f"ALTER TABLE {hot_table} DROP {drops}")
+    if not spark.table(hot_table).where(F.col("dt") < cutoff).isEmpty():
+        raise RuntimeError(f"archive: cold rows are still in {hot_table}")
+    return sorted(expected)
