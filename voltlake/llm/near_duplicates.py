@@ -7,9 +7,11 @@ fills one bin for certain.  Large sets need one or two rounds, and equal
 coordinates estimate the similarity as closely as independent hashes would.
 
 Documents with an equal band of coordinates meet in a bucket.  There each is
-compared with the bucket's most central document instead of all others, on full
-sets; groups that still meet in a bucket are compared once more.  Equal sets are
-one class from the start, so thousands of exact copies cost one comparison.
+compared with the bucket's most central document first, on full sets.  That joins
+most groups.  The documents of a bucket that stay outside its largest group are
+then compared with all others there, some at a time, so every pair that meets is
+either compared or already in one group.  Equal sets are one class from the start,
+so thousands of exact copies cost one comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.llm.tables import written
@@ -31,6 +33,8 @@ BANDS = 40
 BAND = 8
 # Documents compared with one copy of a central document by one task.
 COMPARED = 500
+# Documents of a bucket that are compared with the whole bucket in the first round of doing so.
+STRAGGLERS = 32
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
@@ -142,6 +146,29 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _stragglers(met: DataFrame, groups: DataFrame, tested: DataFrame | None, at_once: int, similar: int) -> tuple[DataFrame, DataFrame]:
+    """Documents outside the largest group of a bucket, and their pairs with the bucket's other groups.
+
+    At most ``at_once`` of each bucket that are not in ``tested`` are taken, each with all its buckets.
+    """
+    rows = written(met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "bucket-groups")
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("main")).where("groups > 1").select("key", "main")
+    mixed = written(rows.join(main, "key"), "mixed-buckets")
+    outside = mixed.where("component != main")
+    if tested is not None:
+        outside = outside.join(tested, "node", "left_anti")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("node"))
+    picked = written(outside.withColumn("place", place).where(F.col("place") <= at_once).select("node").distinct(), "stragglers")
+    one = mixed.join(picked, "node").select("key", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("size"))
+    others = mixed.join(picked.withColumn("picked", F.lit(True)), "node", "left")
+    # Sets of too different sizes cannot be similar; of two picked documents, one looks at the other.
+    near = F.least("size", "n_shingles") * 100 >= F.greatest("size", "n_shingles") * similar
+    once = F.col("picked").isNull() | (F.col("a") < F.col("node"))
+    pairs = one.join(others, "key").where((F.col("own") != F.col("component")) & near & once).select("a", F.col("node").alias("b")).distinct()
+    return picked, written(pairs, "pairs")
+
+
 def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """Group of near-duplicates of every document.
 
@@ -156,7 +183,7 @@ def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     known = written(texts.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"), "sketches")
     one = ["set_a", "set_b", "n_shingles"]
     classes = written(known.where("n_shingles > 0 and doc_id is not null").groupBy(*one).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "classes")
-    banded = classes.select("node", F.explode("bands").alias("key"))
+    banded = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = written(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     met = written(banded.join(shared, "key"), "bucket-members")
     # The most central document of a bucket is the one that meets most others in all its buckets.
@@ -168,16 +195,16 @@ def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     involved = written(texts.join(met.select(F.col("node").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
     links = written(compare(pairs, involved, similar), "links")
     groups = components(links)
-    # Groups that still meet in a bucket: each member against the most central document of another group.
-    grouped = written(met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "bucket-groups")
-    tops = grouped.groupBy("key", "component").agg(F.max(F.struct("meets", -F.col("node"), "node")).alias("top"))
-    mixed = written(tops.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("top", "component")).alias("x"), F.min(F.struct("top", "component")).alias("y")).where("n > 1"), "mixed-buckets")
-    other = F.when(F.col("component") != F.col("x.component"), F.col("x.top.node")).otherwise(F.col("y.top.node"))
-    again = grouped.join(mixed, "key").select(other.alias("a"), F.col("node").alias("b")).distinct()
-    again = written(again.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not again.isEmpty():
-        links = links.unionByName(compare(again, involved, similar))
-        groups = components(links)
+    tested, at_once = None, STRAGGLERS
+    while True:
+        picked, more = _stragglers(met, groups, tested, at_once, similar)
+        if picked.isEmpty():
+            break
+        new = written(compare(more.join(pairs, ["a", "b"], "left_anti"), involved, similar), "links")
+        if not new.isEmpty():
+            links = written(links.unionByName(new), "links")
+            groups = components(links)
+        tested, at_once = (picked if tested is None else tested.unionByName(picked)), 4 * at_once
     groups = written(classes.drop("bands").join(groups, "node", "left").select(*one, F.coalesce("component", "node").alias("component_id")), "groups")
     out = known.drop("bands").join(groups, one, "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
