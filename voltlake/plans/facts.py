@@ -28,10 +28,19 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0)
 
 
-def place_on_vehicle(df: DataFrame, dim: DataFrame, date_col: str = "event_date",
-                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Attach the vehicle version valid on ``date_col``."""
-    return join_point_in_time(df, dim, "vin", date_col, sk="vehicle_sk", carry=carry)
+def place_on_vehicle(df: DataFrame, dim: DataFrame | None,
+                     date_col: str = "event_date") -> DataFrame:
+    """Attach the vehicle version valid on ``date_col``; without ``dim``, nothing.
+
+    Summaries per vehicle and day leave it out and attach the version to their
+    few rows: joining a large dimension here would deal all reports out by
+    ``vin`` alone, and a vehicle that reports very often would fill one task.
+    """
+    return df if dim is None else join_point_in_time(df, dim, "vin", date_col, sk="vehicle_sk")
+
+
+def _version(dim: DataFrame | None) -> list[str]:
+    return [] if dim is None else ["vehicle_sk"]
 
 
 def _telemetry(track: DataFrame) -> DataFrame:
@@ -67,18 +76,13 @@ def quality_flag(lat: Column, lon: Column, voltage: Column, soc: Column) -> Colu
             .otherwise("NORMAL"))
 
 
-def fact_running(track: DataFrame, dim: DataFrame,
-                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per valid report (17-character vin, a time), in physical units.
-
-    ``carry`` names extra vehicle-version columns to keep (for summaries that
-    describe the vehicle), so they need no second dimension join.
-    """
+def fact_running(track: DataFrame, dim: DataFrame | None) -> DataFrame:
+    """One row per valid report (17-character vin, a time), in physical units."""
     t = _telemetry(track).where(F.length("vin") == 17)
-    t = place_on_vehicle(t, dim, carry=carry)
+    t = place_on_vehicle(t, dim)
     main = F.get(F.col("motors"), 0)
     return t.select(
-        "vin", "collect_time", "vehicle_sk", "vehicle_status", "charge_status", "run_mode",
+        "vin", "collect_time", *_version(dim), "vehicle_status", "charge_status", "run_mode",
         "speed",
         units.tenths("odometer").alias("odometer_km"),
         units.tenths("total_voltage").alias("total_voltage"),
@@ -91,7 +95,7 @@ def fact_running(track: DataFrame, dim: DataFrame,
         gps_valid(F.col("lat"), F.col("lon"), F.col("gps_status")).alias("is_valid_gps"),
         quality_flag(F.col("lat"), F.col("lon"), F.col("total_voltage"),
                      F.col("soc")).alias("data_quality_flag"),
-        "dt", *carry)
+        "dt")
 
 
 BEHAVIOR_COLUMNS = [
@@ -141,7 +145,7 @@ def cell_temperatures(track: DataFrame) -> DataFrame:
                     (_array_mean(probes, F.lit(0).cast("bigint")) - 40).alias("avg_temp"))
 
 
-def fact_battery_cell(track: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_battery_cell(track: DataFrame, dim: DataFrame | None) -> DataFrame:
     """Per report: decoded cell and probe arrays, their statistics and flags.
 
     Arrays stay arrays (one row per report); statistics use array functions,
@@ -155,7 +159,7 @@ def fact_battery_cell(track: DataFrame, dim: DataFrame) -> DataFrame:
     max_t = (F.array_max(probes) - 40).cast("double")
     min_t = (F.array_min(probes) - 40).cast("double")
     return t.select(
-        "vin", "collect_time", "vehicle_sk",
+        "vin", "collect_time", *_version(dim),
         units.cell_volts_list("cell_volt_list").alias("cell_voltages"),
         units.probe_list("probe_temp_list").alias("probe_temps"),
         (F.array_max(cells) / 1000).alias("max_cell_voltage"),
@@ -176,7 +180,7 @@ def fact_battery_cell(track: DataFrame, dim: DataFrame) -> DataFrame:
         "dt")
 
 
-def fact_battery_extreme(track: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_battery_extreme(track: DataFrame, dim: DataFrame | None) -> DataFrame:
     """Per report: the reported extreme cell and probe with risk flags."""
     t = _telemetry(track).where(F.col("max_voltage_value").isNotNull())
     t = place_on_vehicle(t, dim)
@@ -184,7 +188,7 @@ def fact_battery_extreme(track: DataFrame, dim: DataFrame) -> DataFrame:
     min_t = (F.col("min_temp_value") - 40).cast("double")
     diff_mv = F.col("max_voltage_value") - F.col("min_voltage_value")
     return t.select(
-        "vin", "collect_time", "vehicle_sk",
+        "vin", "collect_time", *_version(dim),
         "max_voltage_system_no", "max_voltage_cell_no",
         (F.col("max_voltage_value") / 1000).alias("max_voltage"),
         "min_voltage_system_no", "min_voltage_cell_no",

@@ -69,7 +69,7 @@ def fleet_kpis(x: SummaryInputs) -> DataFrame:
     fleet = fleet_size_by_month(x.dim, months, latest)
     base = r1.groupBy(F.substring("stat_date", 1, 7).alias("month")).agg(
         F.sum("total_mileage").alias("total_mileage"))
-    active = (x.running().where(F.col("vehicle_status") == 1)
+    active = (x.reports().where(F.col("vehicle_status") == 1)
               .groupBy(F.substring("dt", 1, 7).alias("month"))
               .agg(F.countDistinct("vin").alias("active_vehicle_cnt")))
     events = (x.behavior().groupBy(F.substring("dt", 1, 7).alias("month"))
@@ -79,7 +79,7 @@ def fleet_kpis(x: SummaryInputs) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("session_cnt"),
                  F.countDistinct("vin").alias("_charging_vins"),
                  _count_if(st.isin("COMPLETED", "PAID")).alias("_ok")))
-    cells = (x.cells().groupBy(F.substring("dt", 1, 7).alias("month"))
+    cells = (x.battery_reports().groupBy(F.substring("dt", 1, 7).alias("month"))
              .agg(_count_if(F.col("max_temp") > config.CELL_TEMP_MAX).alias("_hot"),
                   F.count(F.lit(1)).alias("_cells")))
     alarms = (x.alarms().groupBy(F.substring("dt", 1, 7).alias("month"))
@@ -332,7 +332,7 @@ def run_accident_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_soh_trend(spark: SparkSession, root: str) -> DataFrame:
-    return soh_trend(SummaryInputs(spark, root).cells())
+    return soh_trend(SummaryInputs(spark, root).battery_reports())
 
 
 def run_soh_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +371,7 @@ def run_peak_station_concurrency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_longest_rising_streak(spark: SparkSession, root: str) -> DataFrame:
-    daily = daily_closing_soc(SummaryInputs(spark, root).running())
+    daily = daily_closing_soc(SummaryInputs(spark, root).reports())
     return sequences.longest_rising_streak(daily, "vin", "day", "soc")
 
 
@@ -380,6 +380,6 @@ def run_trimmed_mean_energy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_longest_active_streak(spark: SparkSession, root: str) -> DataFrame:
-    running = SummaryInputs(spark, root).running()
+    running = SummaryInputs(spark, root).reports()
     return sequences.longest_active_streak(
         running.select("vin", F.to_date("dt").alias("day")), "vin", "day")

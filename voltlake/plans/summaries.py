@@ -81,15 +81,10 @@ def vehicle_running_1d(running: DataFrame, cells: DataFrame, dim: DataFrame, *,
                        max_gap_sec: int = config.MAX_GAP_SEC) -> DataFrame:
     """Per vehicle-day driving summary from the driving and battery-cell facts.
 
-    When the driving rows already carry their version's ``model_name``,
-    ``battery_type`` and ``region_code`` (see ``fact_running(carry=...)``) they
-    are taken from there; otherwise the day's version is joined once per
-    vehicle-day after the aggregation.
+    The day's vehicle version is joined after the aggregation, once per
+    vehicle-day.
     """
     s = running_steps(running, max_gap_sec=max_gap_sec)
-    described = {"model_name", "battery_type", "region_code"} <= set(running.columns)
-    version = ([F.max(c).alias(c) for c in ("vehicle_sk", "model_name", "battery_type",
-                                             "region_code")] if described else [])
     moving = F.col("speed") > 0
     mode = F.col("run_mode")
     volts, amps = F.col("total_voltage"), F.col("total_current")
@@ -109,14 +104,12 @@ def vehicle_running_1d(running: DataFrame, cells: DataFrame, dim: DataFrame, *,
         (F.max("soc") - F.min("soc")).alias("soc_consumption"),
         F.avg(volts).alias("avg_voltage"), F.avg(amps).alias("avg_current"),
         F.max("motor_temp").alias("max_motor_temp"),
-        _count_if(F.col("is_valid_gps") == 0).alias("invalid_gps_cnt"),
-        *version)
+        _count_if(F.col("is_valid_gps") == 0).alias("invalid_gps_cnt"))
     temps = (cells.groupBy("vin", F.col("dt").alias("stat_date"))
              .agg(F.max("max_temp").alias("max_battery_temp"),
                   F.avg("avg_temp").alias("avg_battery_temp")))
     g = g.join(temps, ["vin", "stat_date"], "left")
-    if not described:
-        g = _on_version(g, dim, ("model_name", "battery_type", "region_code"))
+    g = _on_version(g, dim, ("model_name", "battery_type", "region_code"))
     return g.select(
         "vin", "stat_date", "vehicle_sk", "model_name", "battery_type",
         F.substring("region_code", 1, 2).alias("province_code"),
@@ -807,9 +800,19 @@ class SummaryInputs:
     def cells(self) -> DataFrame:
         return facts.fact_battery_cell(self.t.vehicle_track, self.dim)
 
+    @_built_once
+    def reports(self) -> DataFrame:
+        """Driving reports without their vehicle version."""
+        return facts.fact_running(self.t.vehicle_track, None)
+
+    @_built_once
+    def battery_reports(self) -> DataFrame:
+        """Battery-cell reports without their vehicle version."""
+        return facts.fact_battery_cell(self.t.vehicle_track, None)
+
     @_built_once
     def extremes(self) -> DataFrame:
-        return facts.fact_battery_extreme(self.t.vehicle_track, self.dim)
+        return facts.fact_battery_extreme(self.t.vehicle_track, None)
 
     @_built_once
     def behavior(self) -> DataFrame:
@@ -845,10 +848,8 @@ class SummaryInputs:
 
     @_built_once
     def running_1d(self) -> DataFrame:
-        described = facts.fact_running(self.t.vehicle_track, self.dim,
-                                       carry=("model_name", "battery_type", "region_code"))
         temps = facts.cell_temperatures(self.t.vehicle_track)
-        return vehicle_running_1d(described, temps, self.dim)
+        return vehicle_running_1d(self.reports(), temps, self.dim)
 
     @_built_once
     def behavior_1d(self) -> DataFrame:
@@ -856,11 +857,11 @@ class SummaryInputs:
 
     @_built_once
     def health_1d(self) -> DataFrame:
-        return battery_health_1d(self.cells(), self.extremes(), self.dim)
+        return battery_health_1d(self.battery_reports(), self.extremes(), self.dim)
 
     @_built_once
     def abnormal_1d(self) -> DataFrame:
-        return battery_abnormal_1d(self.cells(), self.extremes(), self.alarms())
+        return battery_abnormal_1d(self.battery_reports(), self.extremes(), self.alarms())
 
     @_built_once
     def charging_1d(self) -> DataFrame:
