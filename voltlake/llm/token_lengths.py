@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.llm.tables import written
 from voltlake.llm.text_blocks import blocks
 from voltlake.llm.tokens import encoder
 
@@ -65,4 +66,5 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     Only ``text`` is read.  A null or empty text has length 0 and is counted;
     repeated rows count each time; an empty table gives no rows.
     """
-    return context_totals(length_histogram(docs, vocabulary))
+    # Written once, as the totals read it twice and encoding is the costly part.
+    return context_totals(written(length_histogram(docs, vocabulary), "token-lengths"))
