@@ -8,20 +8,21 @@ coordinates estimate the similarity as closely as independent hashes would.
 
 Documents with an equal band of coordinates meet in a bucket.  There each is
 compared with the bucket's most central document first, on full sets.  That joins
-most groups.  The documents of a bucket that stay outside its largest group are
-then compared with all others there, some at a time, so every pair that meets is
-either compared or already in one group.  Equal sets are one class from the start,
-so thousands of exact copies cost one comparison.
+most groups.  The rest is found through changes against the central document: if
+one of two similar documents is not similar to it, both must have changed it in the
+same places.  So documents of different groups are compared only if they share such
+a change, and no link between documents that meet is lost.  Equal sets are one class
+from the start, so thousands of exact copies cost one comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.tables import written
@@ -33,8 +34,6 @@ BANDS = 40
 BAND = 8
 # Documents compared with one copy of a central document by one task.
 COMPARED = 500
-# Documents of a bucket that are compared with the whole bucket in the first round of doing so.
-STRAGGLERS = 32
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
@@ -94,12 +93,46 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(other.view(np.int64)), lists], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
+def _shared(own: np.ndarray, central: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value of ``own`` would lie in ``central``, and whether it is there; both are sorted."""
+    place = np.minimum(np.searchsorted(central, own), len(central) - 1)
+    return place, central[place] == own
+
+
+def _link(own: np.ndarray, central: np.ndarray, similar: int) -> tuple | None:
+    both = int(_shared(own, central)[1].sum())
+    return () if 100 * both >= similar * (len(central) + len(own) - both) else None
+
+
+def _changes(own: np.ndarray, central: np.ndarray, similar: int) -> tuple | None:
+    """Set size, the changes to look up, and a bitmap of all changes against the central set.
+
+    Let A and X be the changes (shingles added or gone) of two similar sets, the first
+    of which is not similar to the central one.  Then with d = 1 - similarity,
+    2 * |A & X| >= |A| - d * |first or central| + |X| - d * |added in X|, where the first
+    difference is positive.  That gives each set a least number of common changes, so in
+    one fixed order of all changes, that many less one can be left out at the end.
+    Added shingles come first, as they are the rarer ones.
+    """
+    place, there = _shared(own, central)
+    added, gone = own[~there], np.ones(len(central), bool)
+    gone[place[there]] = False
+    changes = np.concatenate([added, central[gone]])
+    far = 100 - similar
+    excess = 100 * len(changes) - far * (len(central) + len(added))
+    least = -(-excess // (100 + far)) if excess > 0 else (100 * len(changes) - far * len(added)) // 200 + 1
+    bits = np.zeros(256, bool)
+    bits[(mix(changes) >> np.uint64(56)).astype(np.int64)] = True
+    return len(own), changes[:max(len(changes) - least + 1, 0)].view(np.int64), np.packbits(bits).view(np.int64)
+
+
+def _judge(batches: Iterator[pa.RecordBatch], judge: Callable, similar: int, types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
     """Rows come by central document, which is the first row of its part."""
     central = np.zeros(0, np.uint64)
+    types = [pa.int64(), pa.int64(), *types]
     for batch in batches:
         leaders, members = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        linked = []
+        found = []
         for block in blocks(batch.column(2)):
             rows, keys = shingles(block)
             bounds = np.searchsorted(rows, np.arange(block.rows + 1))
@@ -107,16 +140,14 @@ def _compare(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Rec
                 own, at = keys[bounds[row]:bounds[row + 1]], block.first + row
                 if members[at] is None:
                     central = own
-                    continue
-                place = np.minimum(np.searchsorted(central, own), len(central) - 1)
-                both = int((central[place] == own).sum())
-                if 100 * both >= similar * (len(central) + len(own) - both):
-                    linked.append((leaders[at], members[at]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+                elif (result := judge(own, central, similar)) is not None:
+                    found.append((leaders[at], members[at], *result))
+        columns = zip(*found) if found else [[]] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[str(k) for k in range(len(types))])
 
 
-def compare(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough; ``a`` is the central document.
+def _beside_central(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts of the pairs (a, b), each central document ``a`` before its others.
 
     A central document is sent once for every ``COMPARED`` others, so one with
     many partners is shared by many tasks.
@@ -126,7 +157,19 @@ def compare(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     members = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))
     wanted = members.select(F.col("b").alias("doc_id"), "a", "b", "part").unionByName(parts.select(F.col("a").alias("doc_id"), "a", F.lit(None).cast("bigint").alias("b"), "part"))
     rows = texts.join(written(wanted, "compared-pairs"), "doc_id").select("a", "b", "text", "part")
-    return rows.repartition("a", "part").sortWithinPartitions("a", "part", "b").select("a", "b", "text").mapInArrow(partial(_compare, similar=similar), "a bigint, b bigint")
+    return rows.repartition("a", "part").sortWithinPartitions("a", "part", "b").select("a", "b", "text")
+
+
+def compare(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough; ``a`` is the central document."""
+    return _beside_central(pairs, texts).mapInArrow(partial(_judge, judge=_link, similar=similar, types=[]), "`0` bigint, `1` bigint").toDF("a", "b")
+
+
+def changes(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
+    """What each ``b`` changed in its central document ``a``, see ``_changes``."""
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    rows = _beside_central(pairs, texts).mapInArrow(partial(_judge, judge=_changes, similar=similar, types=types), "`0` bigint, `1` bigint, `2` bigint, `3` array<bigint>, `4` array<bigint>")
+    return rows.toDF("a", "b", "size", "changes", "bits")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -146,27 +189,23 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _stragglers(met: DataFrame, groups: DataFrame, tested: DataFrame | None, at_once: int, similar: int) -> tuple[DataFrame, DataFrame]:
-    """Documents outside the largest group of a bucket, and their pairs with the bucket's other groups.
-
-    At most ``at_once`` of each bucket that are not in ``tested`` are taken, each with all its buckets.
-    """
-    rows = written(met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "bucket-groups")
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("main")).where("groups > 1").select("key", "main")
-    mixed = written(rows.join(main, "key"), "mixed-buckets")
-    outside = mixed.where("component != main")
-    if tested is not None:
-        outside = outside.join(tested, "node", "left_anti")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("node"))
-    picked = written(outside.withColumn("place", place).where(F.col("place") <= at_once).select("node").distinct(), "stragglers")
-    one = mixed.join(picked, "node").select("key", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("size"))
-    others = mixed.join(picked.withColumn("picked", F.lit(True)), "node", "left")
-    # Sets of too different sizes cannot be similar; of two picked documents, one looks at the other.
-    near = F.least("size", "n_shingles") * 100 >= F.greatest("size", "n_shingles") * similar
-    once = F.col("picked").isNull() | (F.col("a") < F.col("node"))
-    pairs = one.join(others, "key").where((F.col("own") != F.col("component")) & near & once).select("a", F.col("node").alias("b")).distinct()
-    return picked, written(pairs, "pairs")
+def across_groups(pairs: DataFrame, texts: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
+    """Pairs (a, b) of different groups that can be similar, among documents with a common central document."""
+    near = written(pairs.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b")), "central-groups")
+    sizes = near.groupBy("a", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("a").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("main")).where("groups > 1").select("a", "main")
+    mixed = written(near.join(main, "a").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "mixed-groups")
+    rows = written(changes(mixed.select("a", "b"), texts, similar).join(mixed, ["a", "b"]), "changes").withColumn("change", F.explode("changes")).drop("changes")
+    # Of two documents outside the largest group, one looks for the other.
+    one, other = rows.where("outside").alias("one"), rows.alias("other")
+    once = ~F.col("other.outside") | (F.col("one.b") < F.col("other.b"))
+    # Every bit in which the bitmaps differ stands for a shingle that only one of the two sets has.
+    apart = sum((F.bit_count(F.col("one.bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(4)), F.lit(0))
+    close = apart * (100 + similar) <= (F.col("one.size") + F.col("other.size")) * (100 - similar)
+    alike = F.least("one.size", "other.size") * 100 >= F.greatest("one.size", "other.size") * similar
+    same = (F.col("one.a") == F.col("other.a")) & (F.col("one.change") == F.col("other.change"))
+    found = one.join(other, same & (F.col("one.component") != F.col("other.component")) & once & alike & close)
+    return written(found.select(F.col("one.b").alias("a"), F.col("other.b").alias("b")).distinct(), "pairs")
 
 
 def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
@@ -195,16 +234,9 @@ def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     involved = written(texts.join(met.select(F.col("node").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
     links = written(compare(pairs, involved, similar), "links")
     groups = components(links)
-    tested, at_once = None, STRAGGLERS
-    while True:
-        picked, more = _stragglers(met, groups, tested, at_once, similar)
-        if picked.isEmpty():
-            break
-        new = written(compare(more.join(pairs, ["a", "b"], "left_anti"), involved, similar), "links")
-        if not new.isEmpty():
-            links = written(links.unionByName(new), "links")
-            groups = components(links)
-        tested, at_once = (picked if tested is None else tested.unionByName(picked)), 4 * at_once
+    more = written(compare(across_groups(pairs, involved, groups, similar), involved, similar), "links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
     groups = written(classes.drop("bands").join(groups, "node", "left").select(*one, F.coalesce("component", "node").alias("component_id")), "groups")
     out = known.drop("bands").join(groups, one, "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
