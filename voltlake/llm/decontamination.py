@@ -3,7 +3,8 @@
 Texts and items are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template words are looked up in the benchmark's.  A
 match counts only if the placeholders are filled consistently, that is, if each
-value of the item stands for one value in the text throughout.
+value of the item stands for one value in the text throughout.  A text can hold an
+item several times with other values, so each occurrence is judged by itself.
 
 The benchmark's windows travel to the tasks in parts of a fixed size, so a
 benchmark of any size works; texts are never shuffled.
@@ -91,40 +92,53 @@ class LeakIndex:
     """Template windows of benchmark items, by hash."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.places: dict[int, list[tuple[int, int, list[int]]]] = defaultdict(list)
+        self.places: dict[int, list[tuple[int, int, int, list[int]]]] = defaultdict(list)
         self.items, self.totals = [i for i, _ in items], np.zeros(len(items), np.int64)
         for block in blocks(pa.array([t for _, t in items], pa.string())):
             template = Template(block)
             at, keys = template.windows()
-            for a, key in zip(at.tolist(), keys.tolist()):
+            begin = np.searchsorted(template.row, template.row[at])
+            for a, key, place in zip(at.tolist(), keys.tolist(), (at - begin).tolist()):
                 item = block.first + int(template.row[a])
-                self.places[key].append((item, int(self.totals[item]), template.words[a:a + WINDOW].tolist()))
+                self.places[key].append((item, int(self.totals[item]), place, template.words[a:a + WINDOW].tolist()))
                 self.totals[item] += 1
         self.places = dict(self.places)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[np.array(list(self.places), np.uint64) & np.uint64(len(self.seen) - 1)] = True
 
-    def find(self, block: Block) -> list[tuple[int, int, int, int, int]]:
-        """(text, item, windows found, values replaced, values in conflict) of each text that shares windows."""
+    def find(self, block: Block) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+        """Each text and item that share windows, with (windows found, values replaced, values in conflict) of every occurrence."""
         template = Template(block)
         at, keys = template.windows()
         maybe = np.flatnonzero(self.seen[keys & np.uint64(len(self.seen) - 1)])
-        windows, values = defaultdict(set), defaultdict(set)
+        met = defaultdict(list)
         for a, key in zip(at[maybe].tolist(), keys[maybe].tolist()):
-            for item, number, words in self.places.get(key, ()):
-                pair = int(template.row[a]), item
-                windows[pair].add(number)
-                values[pair].update((w, v) for w, v, slot in zip(words, template.words[a:a + WINDOW].tolist(), template.slot[a:a + WINDOW]) if slot)
+            for item, number, place, words in self.places.get(key, ()):
+                met[int(template.row[a]), item].append((a - place, a, number, words))
+        for (row, item), matches in met.items():
+            matches.sort(key=lambda x: x[0])
+            # Words put in or left out move the rest of an occurrence a little; another occurrence begins further on.
+            cuts = [k for k in range(1, len(matches)) if matches[k][0] - matches[k - 1][0] >= WINDOW]
+            parts = [matches[a:b] for a, b in zip([0, *cuts], [*cuts, len(matches)])]
+            # An item can also be spread over the text, with other text in between.
+            yield row, item, [self._filled(template, part) for part in (parts + [matches] if cuts else parts)]
+
+    @staticmethod
+    def _filled(template: Template, matches: list[tuple[int, int, int, list[int]]]) -> tuple[int, int, int]:
+        pairs = {(w, v) for _, a, _, words in matches
+                 for w, v, slot in zip(words, template.words[a:a + WINDOW].tolist(), template.slot[a:a + WINDOW]) if slot}
+        return len({number for _, _, number, _ in matches}), sum(w != v for w, v in pairs), len(pairs) - len({w for w, _ in pairs})
+
+    def leaks(self, block: Block) -> list[tuple[int, int, int, int]]:
+        """(text, item, windows found, values replaced) of the fullest occurrence that has a good part of the item, filled consistently."""
         out = []
-        for (row, item), numbers in windows.items():
-            pairs = values[row, item]
-            out.append((row, item, len(numbers), sum(w != v for w, v in pairs), len(pairs) - len({w for w, _ in pairs})))
+        for row, item, occurrences in self.find(block):
+            held = [(-found, changed) for found, changed, conflicts in occurrences if found >= SHARE * self.totals[item] and 4 * conflicts <= found]
+            if held:
+                found, changed = min(held)
+                out.append((row, item, -found, changed))
         return out
 
-    def leaks(self, block: Block) -> list[tuple[int, int, int, int, int]]:
-        """As ``find``, for items whose windows are there in good part and filled consistently."""
-        return [x for x in self.find(block) if x[2] >= SHARE * self.totals[x[1]] and 4 * x[4] <= x[2]]
-
 
 def leak_indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
     """Indexes of the whole benchmark, each over at most about ``PART`` characters of items."""
@@ -141,7 +155,7 @@ def _find(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.Re
     for batch in batches:
         docs = batch.column(0).to_pylist()
         for block in blocks(batch.column(1)):
-            rows = [(docs[block.first + row], known.items[item], found, int(known.totals[item]), changed) for row, item, found, changed, _ in known.leaks(block)]
+            rows = [(docs[block.first + row], known.items[item], found, int(known.totals[item]), changed) for row, item, found, changed in known.leaks(block)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5,
                                              names=["doc_id", "item_id", "windows_found", "windows_total", "values_replaced"])
 
