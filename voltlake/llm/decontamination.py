@@ -6,6 +6,10 @@ match counts only if the placeholders are filled consistently, that is, if each
 value of the item stands for one value in the text throughout.  A text can hold an
 item several times with other values, so each occurrence is judged by itself.
 
+A run of words copied unchanged counts however long the item is.  Items whose
+windows say too little, because they are short or mostly numbers and names, are
+looked up by their exact words.
+
 The benchmark's windows travel to the tasks in parts of a fixed size, so a
 benchmark of any size works; texts are never shuffled.
 """
@@ -29,6 +33,10 @@ WINDOW = 8
 LITERAL = 4
 # Share of an item's windows from which a text holds the item.
 SHARE = 0.3
+# Words that a text and an item share in unbroken order from which the text is a copy, whatever its share of the item.
+COPIED = 25
+# Items of fewer words are ordinary phrases in other texts: only a text without any other word holds them.
+PHRASE = 3
 # Benchmark characters looked up in one pass over the texts.
 PART = 32_000_000
 
@@ -56,6 +64,7 @@ class Template:
         starts, ends = block.runs(member)
         self.row = block.row_of(starts)
         self.words = Spans(LOWER_VALUES[data]).hash(starts, ends)
+        self.exact = Spans(self.words)
         # A capital begins a name unless the word begins a sentence.
         ended = np.zeros(len(data) + 1, np.int32)
         np.cumsum(_STOP[data], out=ended[1:])
@@ -76,6 +85,11 @@ class Template:
         at = at[WINDOW - (slots[at + WINDOW] - slots[at]) >= LITERAL]
         return at, Spans(self.kinds).hash(at, at + WINDOW)
 
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of so many words in one text, as they are."""
+        at = np.flatnonzero(self.row[length - 1:] == self.row[:max(len(self.row) - length + 1, 0)])
+        return at, self.exact.hash(at, at + length)
+
 
 _units: list[np.ndarray] = []
 
@@ -94,6 +108,7 @@ class LeakIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.places: dict[int, list[tuple[int, int, int, list[int]]]] = defaultdict(list)
         self.items, self.totals = [i for i, _ in items], np.zeros(len(items), np.int64)
+        copies, holders, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
         for block in blocks(pa.array([t for _, t in items], pa.string())):
             template = Template(block)
             at, keys = template.windows()
@@ -102,13 +117,42 @@ class LeakIndex:
                 item = block.first + int(template.row[a])
                 self.places[key].append((item, int(self.totals[item]), place, template.words[a:a + WINDOW].tolist()))
                 self.totals[item] += 1
+            # Exact runs of long items, and the whole of those without windows or with equal ones, whose values can't be told apart.
+            size, total = np.bincount(template.row, minlength=block.rows), self.totals[block.first:block.first + block.rows]
+            _, first = np.unique(keys ^ mix(template.row[at].astype(np.uint64)), return_index=True)
+            size[(size <= COPIED) & (total > 0) & (np.bincount(template.row[at[first]], minlength=block.rows) == total)] = 0
+            size = np.minimum(size, COPIED)
+            for length in np.unique(size[size > 0]).tolist():
+                at, keys = template.runs(length)
+                own = size[template.row[at]] == length
+                copies.append(keys[own])
+                holders.append(block.first + template.row[at[own]])
+                lengths.add(length)
+        keys, holder = np.concatenate(copies), np.concatenate(holders)
+        order = np.argsort(keys, kind="stable")
+        self.copies, self.holders, self.lengths = keys[order], holder[order], sorted(lengths)
+        self.copied = np.zeros(1 << 22, bool)
+        self.copied[keys & np.uint64(len(self.copied) - 1)] = True
         self.places = dict(self.places)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[np.array(list(self.places), np.uint64) & np.uint64(len(self.seen) - 1)] = True
 
-    def find(self, block: Block) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+    def find_copies(self, template: Template) -> set[tuple[int, int]]:
+        """Each text and item that share a run of exact words."""
+        out, words = set(), np.bincount(template.row)
+        for length in self.lengths:
+            at, keys = template.runs(length)
+            maybe = self.copied[keys & np.uint64(len(self.copied) - 1)]
+            if length < PHRASE:
+                maybe &= words[template.row[at]] == length
+            at, keys = at[maybe], keys[maybe]
+            first, last = np.searchsorted(self.copies, keys), np.searchsorted(self.copies, keys, side="right")
+            for k in np.flatnonzero(last > first).tolist():
+                out.update((int(template.row[at[k]]), item) for item in self.holders[first[k]:last[k]].tolist())
+        return out
+
+    def find(self, template: Template) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
         """Each text and item that share windows, with (windows found, values replaced, values in conflict) of every occurrence."""
-        template = Template(block)
         at, keys = template.windows()
         maybe = np.flatnonzero(self.seen[keys & np.uint64(len(self.seen) - 1)])
         met = defaultdict(list)
@@ -130,14 +174,18 @@ class LeakIndex:
         return len({number for _, _, number, _ in matches}), sum(w != v for w, v in pairs), len(pairs) - len({w for w, _ in pairs})
 
     def leaks(self, block: Block) -> list[tuple[int, int, int, int]]:
-        """(text, item, windows found, values replaced) of the fullest occurrence that has a good part of the item, filled consistently."""
-        out = []
-        for row, item, occurrences in self.find(block):
-            held = [(-found, changed) for found, changed, conflicts in occurrences if found >= SHARE * self.totals[item] and 4 * conflicts <= found]
+        """(text, item, windows found, values replaced) of the fullest occurrence that is a copy or has a good part of the item, filled consistently."""
+        template = Template(block)
+        copies, out = self.find_copies(template), []
+        for row, item, occurrences in self.find(template):
+            copy = (row, item) in copies
+            held = [(-found, changed) for found, changed, conflicts in occurrences
+                    if copy or found >= SHARE * self.totals[item] and 4 * conflicts <= found]
             if held:
                 found, changed = min(held)
                 out.append((row, item, -found, changed))
-        return out
+                copies.discard((row, item))
+        return out + [(row, item, 0, 0) for row, item in sorted(copies)]
 
 
 def leak_indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -167,9 +215,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     ``values_replaced`` counts the item's numbers, names and units that differ
-    in the text.  Null texts and ids, and extra columns, are allowed; an item of
-    fewer than eight words is too short to be told apart and never reported.  Repeated
-    documents are reported each time.  An empty table on either side gives no rows.
+    in the text.  An item found only by its exact words has no windows.  An item of
+    one or two words is reported for texts that consist of it.  Null texts and ids, and
+    extra columns, are allowed.  Repeated documents are reported each time.  An empty table on either side gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     out = docs.sparkSession.createDataFrame([], LEAKS)
