@@ -5,53 +5,94 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from voltlake.plans import facts, pipeline
 from voltlake.plans.dimensions import vehicle_dimension
 from voltlake.session import new_work_dir
-from voltlake.sources import sinks
+from voltlake.sources import archive, sinks
+from voltlake.sources.published import PublishedTable
 from voltlake.sources.tables import Tables
 
 
-def test_arrivals_merge_into_their_event_days(spark):
-    # Made-up rows: event day, arrival day; two of them arrive late.
-    rows = [("a", "2026-03-01", "2026-03-01"), ("b", "2026-03-01", "2026-03-02"),
+# Made-up rows: event day, arrival day; two of them arrive late.
+ARRIVALS = [("a", "2026-03-01", "2026-03-01"), ("b", "2026-03-01", "2026-03-02"),
             ("c", "2026-03-02", "2026-03-02"), ("d", "2026-03-01", "2026-03-03")]
-    arrivals = spark.createDataFrame(rows, "id string, event string, dt string")
-    path = new_work_dir(spark, "merge") + "/fact"
-    build = lambda x: x.select("id", F.col("event").alias("dt"))
-    for day in ("2026-03-01", "2026-03-02", "2026-03-02", "2026-03-03"):
-        fact, first = pipeline.merge_arrivals(spark, path, arrivals, day, build)
-    assert first == "2026-03-01"
-    assert sorted(map(tuple, fact.select("id", "dt").collect())) == [(i, e) for i, e, _ in rows[:2]] + [
-        ("c", "2026-03-02"), ("d", "2026-03-01")]
+
+
+@pytest.mark.parametrize("days", ["1223", "132", "321", "13213"])
+def test_arrivals_merge_into_their_event_days(spark, days):
+    arrivals = spark.createDataFrame(ARRIVALS, "id string, event string, dt string")
+    fact = PublishedTable(spark, new_work_dir(spark, "merge"), ["dt"])
+    build = lambda x: x.select("id", F.col("event").alias("dt"), "load_dt")
+    for day in days:
+        rows, touched = pipeline.merge_arrivals(fact, arrivals, f"2026-03-0{day}", build)
+    assert touched[0] == "2026-03-01"
+    assert sorted(map(tuple, rows.select("id", "dt", "load_dt").collect())) == ARRIVALS
 
 
 def test_loading_by_day_equals_one_load(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     dim, work = vehicle_dimension(t), new_work_dir(spark, "loads")
     build = lambda rows: facts.fact_running(rows, dim)
+    load = lambda name, day: pipeline.merge_arrivals(PublishedTable(spark, f"{work}/{name}", ["dt"]), t.vehicle_track, day, build)[0]
     for day in ("2026-03-05", "2026-03-06", "2026-03-08"):
-        by_day, _ = pipeline.merge_arrivals(spark, f"{work}/by_day", t.vehicle_track, day, build)
-    at_once, _ = pipeline.merge_arrivals(spark, f"{work}/at_once", t.vehicle_track, day, build)
+        by_day = load("by_day", day)
+    at_once = load("at_once", day)
     count = lambda d: sorted(map(tuple, d.groupBy("dt").agg(F.count("*"), F.count_distinct("vin", "collect_time")).collect()))
     assert count(by_day) == count(at_once)
 
 
-def test_archive_moves_each_cold_day_once(spark):
+@pytest.fixture()
+def hot_table(spark):
     rows = [(k, f"2026-03-0{d}", f"0{h}") for k, (d, h) in enumerate([(1, 0), (1, 1), (2, 0), (3, 5)])]
     table = "hot_" + uuid.uuid4().hex[:8]
     spark.createDataFrame(rows, "id int, dt string, hr string").write.partitionBy("dt", "hr").saveAsTable(table)
-    folder = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    return table
+
+
+def archived(spark, cold):
+    return sorted(r["id"] for r in archive.cold_table(spark, cold).read().collect())
+
+
+def test_archive_moves_each_cold_day_once(spark, hot_table):
+    folder = spark.sql(f"DESCRIBE EXTENDED {hot_table}").where("col_name = 'Location'").first()["data_type"]
     cold = new_work_dir(spark, "cold") + "/track"
-    assert sinks.archive_cold(spark, table, cold, "2026-03-05", 2) == ["2026-03-01", "2026-03-02"]
-    assert sinks.archive_cold(spark, table, cold, "2026-03-05", 2) == []
-    assert [r["id"] for r in spark.table(table).collect()] == [3]
-    assert sorted(r["id"] for r in spark.read.parquet(cold).collect()) == [0, 1, 2]
+    assert archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2) == ["2026-03-01", "2026-03-02"]
+    assert archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2) == []
+    assert [r["id"] for r in spark.table(hot_table).collect()] == [3]
+    assert archived(spark, cold) == [0, 1, 2]
     assert [r["id"] for r in spark.read.parquet(folder).collect()] == [3]
 
 
+def test_late_row_joins_its_archived_day(spark, hot_table):
+    cold = new_work_dir(spark, "cold") + "/track"
+    archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2)
+    late = spark.createDataFrame([(9, "2026-03-01", "00")], "id int, dt string, hr string")
+    late.write.insertInto(hot_table)
+    assert archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2) == ["2026-03-01"]
+    assert archived(spark, cold) == [0, 1, 2, 9] and spark.table(hot_table).count() == 1
+
+
+def test_archive_stopped_before_the_drop_copies_nothing_twice(spark, hot_table, monkeypatch):
+    cold = new_work_dir(spark, "cold") + "/track"
+    run, stopped = spark.sql, []
+
+    def sql(text, *args, **kwargs):
+        if "DROP" in text and not stopped:
+            stopped.append(text)
+            raise KeyboardInterrupt
+        return run(text, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", sql)
+    with pytest.raises(KeyboardInterrupt):
+        archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2)
+    spark.createDataFrame([(9, "2026-03-02", "00")], "id int, dt string, hr string").write.insertInto(hot_table)
+    assert archive.archive_cold(spark, hot_table, cold, "2026-03-05", 2) == ["2026-03-01", "2026-03-02"]
+    assert archived(spark, cold) == [0, 1, 2, 9] and spark.table(hot_table).count() == 1
+
+
 def test_bucketed_write_keeps_other_days(spark):
     table = "fact_" + uuid.uuid4().hex[:8]
     rows = [("v1", dt.datetime(2026, 3, 5, 1), "2026-03-05"), ("v2", dt.datetime(2026, 3, 6, 1), "2026-03-06")]

@@ -7,21 +7,25 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_run
-from voltlake.plans import catalog
+from voltlake.plans import dimensions, facts, kpis, reference_sql, summaries
 
+# The SQL of a job is named after the function that runs it.
+SQL = {name.removesuffix("_SQL").lower(): text for name, text in vars(reference_sql).items() if name.endswith("_SQL")}
+JOBS = {name: getattr(module, f"run_{name}") for name in SQL for module in (dimensions, facts, summaries, kpis) if hasattr(module, f"run_{name}")}
 
-@pytest.mark.parametrize("name", sorted(catalog.REFERENCE_SQL))
+
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
-    job = catalog.JOBS[name]
-    expected = duck_run(sf001, catalog.REFERENCE_SQL[name])
+    job = JOBS[name]
+    expected = duck_run(sf001, SQL[name])
     assert_same_rows(job(spark, sf001), expected)
 
 
-@pytest.mark.parametrize("name", sorted(catalog.REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     root = os.path.join(data_dir, "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd-rows copy in the test data folder")
-    job = catalog.JOBS[name]
-    expected = duck_run(root, catalog.REFERENCE_SQL[name])
+    job = JOBS[name]
+    expected = duck_run(root, SQL[name])
     assert_same_rows(job(spark, root), expected)

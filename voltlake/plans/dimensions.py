@@ -11,6 +11,8 @@ from voltlake import config
 from voltlake.functions import labels
 from voltlake.functions.keys import date_text, md5_key
 from voltlake.operators.temporal import scd2_as_of, scd2_replay, scd2_step
+from voltlake.session import new_work_dir
+from voltlake.sources.published import PublishedTable
 from voltlake.sources.tables import Tables
 
 VEHICLE_COLUMNS = [
@@ -99,6 +101,18 @@ def dim_vehicle_history(master: DataFrame, models: DataFrame, owners: DataFrame,
                        make_sk=_sk, sk="vehicle_sk", columns=VEHICLE_COLUMNS)
 
 
+def publish_vehicle_day(table: PublishedTable, tables: Tables, day: _dt.date) -> DataFrame:
+    """Bring the published vehicle dimension up to snapshot ``day`` in one step.
+
+    The first day loads every vehicle; later ones close and open versions.
+    Readers see the dimension before the day or after it, and running the day
+    again gives the same table.
+    """
+    sources = tables.vehicle_master, tables.vehicle_models, tables.owner_links
+    dim = table.read()
+    return table.publish(dim_vehicle_initial(*sources, day) if dim is None else dim_vehicle_daily(dim, *sources, day))
+
+
 def vehicle_dimension(tables: Tables) -> DataFrame:
     """The vehicle dimension every fact is placed on."""
     return dim_vehicle_history(tables.vehicle_master, tables.vehicle_models,
@@ -157,6 +171,20 @@ def dim_user_history(users: DataFrame, first_day: _dt.date | None = None) -> Dat
                        sk="user_sk", columns=USER_COLUMNS)
 
 
+def publish_user_day(table: PublishedTable, users: DataFrame, day: _dt.date) -> DataFrame:
+    """Bring the published user dimension up to snapshot ``day`` in one step.
+
+    A first run takes in the whole history before ``day`` at once.
+    """
+    dim = table.read()
+    if dim is None:
+        past = users.where(F.col("dt") < day.isoformat())
+        if past.isEmpty():
+            return table.publish(dim_user_initial(users, day))
+        dim = table.publish(dim_user_history(past))
+    return table.publish(dim_user_daily(dim, users, day))
+
+
 # ------------------------------------------------------- small dimensions
 
 def dim_fault_code(faults: DataFrame) -> DataFrame:
@@ -229,16 +257,16 @@ def dim_region(regions: DataFrame) -> DataFrame:
 
 def run_dim_vehicle_initial(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return dim_vehicle_initial(t.vehicle_master, t.vehicle_models, t.owner_links,
-                               first_snapshot_day(t.vehicle_master))
+    table = PublishedTable(spark, new_work_dir(spark, "dim-vehicle"))
+    return publish_vehicle_day(table, t, first_snapshot_day(t.vehicle_master))
 
 
 def run_dim_vehicle_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    d0 = first_snapshot_day(t.vehicle_master)
-    dim = dim_vehicle_initial(t.vehicle_master, t.vehicle_models, t.owner_links, d0)
-    return dim_vehicle_daily(dim, t.vehicle_master, t.vehicle_models, t.owner_links,
-                             d0 + _dt.timedelta(days=1))
+    table = PublishedTable(spark, new_work_dir(spark, "dim-vehicle"))
+    first = first_snapshot_day(t.vehicle_master)
+    publish_vehicle_day(table, t, first)
+    return publish_vehicle_day(table, t, first + _dt.timedelta(days=1))
 
 
 def run_dim_vehicle_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -250,12 +278,14 @@ def run_dim_vehicle_as_of(spark: SparkSession, root: str, date: str | None = Non
 
 
 def run_dim_user_initial(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return dim_user_initial(t.app_users, first_snapshot_day(t.app_users))
+    users = Tables(spark, root).app_users
+    return publish_user_day(PublishedTable(spark, new_work_dir(spark, "dim-user")), users, first_snapshot_day(users))
 
 
 def run_dim_user_daily(spark: SparkSession, root: str) -> DataFrame:
-    return dim_user_history(Tables(spark, root).app_users)
+    users = Tables(spark, root).app_users
+    last = _dt.date.fromisoformat(users.agg(F.max("dt")).first()[0])
+    return publish_user_day(PublishedTable(spark, new_work_dir(spark, "dim-user")), users, last)
 
 
 def run_dim_fault_code(spark: SparkSession, root: str) -> DataFrame:

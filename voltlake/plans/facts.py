@@ -43,6 +43,11 @@ def _version(dim: DataFrame | None) -> list[str]:
     return [] if dim is None else ["vehicle_sk"]
 
 
+def _arrival(df: DataFrame) -> list[str]:
+    """The arrival day, where a caller gave one to keep with each row."""
+    return ["load_dt"] if "load_dt" in df.columns else []
+
+
 def _telemetry(track: DataFrame) -> DataFrame:
     """Reports with a vin and a time, with their UTC event date."""
     return (track.where(F.col("vin").isNotNull() & F.col("collect_time").isNotNull())
@@ -95,7 +100,7 @@ def fact_running(track: DataFrame, dim: DataFrame | None) -> DataFrame:
         gps_valid(F.col("lat"), F.col("lon"), F.col("gps_status")).alias("is_valid_gps"),
         quality_flag(F.col("lat"), F.col("lon"), F.col("total_voltage"),
                      F.col("soc")).alias("data_quality_flag"),
-        "dt")
+        "dt", *_arrival(track))
 
 
 BEHAVIOR_COLUMNS = [
@@ -126,7 +131,7 @@ def fact_behavior(risk: DataFrame, dim: DataFrame) -> DataFrame:
         "g_value",
         F.when(ok, dv / dur * 3.6).alias("acceleration_g"),
         F.when(ok, dv / 3.6 / dur).alias("acceleration_mps2"),
-        "duration", "max_speed", "dt")
+        "duration", "max_speed", "dt", *_arrival(risk))
 
 
 # --------------------------------------------------------------- battery
@@ -177,7 +182,7 @@ def fact_battery_cell(track: DataFrame, dim: DataFrame | None) -> DataFrame:
         units.current_amps("pack_current").alias("pack_current"),
         units.tenths("soc").alias("soc"),
         units.tenths("soh").alias("soh"),
-        "dt")
+        "dt", *_arrival(track))
 
 
 def fact_battery_extreme(track: DataFrame, dim: DataFrame | None) -> DataFrame:
@@ -198,7 +203,7 @@ def fact_battery_extreme(track: DataFrame, dim: DataFrame | None) -> DataFrame:
         _flag((max_t > config.THERMAL_TEMP_MAX) | ((max_t - min_t) > config.THERMAL_TEMP_SPREAD))
         .alias("is_thermal_risk"),
         _flag(diff_mv > config.CONSISTENCY_SPREAD_MV).alias("is_consistency_risk"),
-        "dt")
+        "dt", *_arrival(track))
 
 
 # -------------------------------------------------------------- charging
@@ -219,7 +224,7 @@ def fact_charge_monitor(track: DataFrame, dim: DataFrame) -> DataFrame:
         max_probe.alias("max_probe_temp"),
         _flag(max_probe > config.CHARGE_OVER_TEMP).alias("is_over_temp"),
         _flag(F.abs(amps) > config.CHARGE_OVER_CURRENT).alias("is_over_current"),
-        "dt")
+        "dt", *_arrival(track))
 
 
 SESSION_COLUMNS = [
@@ -302,7 +307,7 @@ def fact_alarm(track: DataFrame, dim: DataFrame, faults: DataFrame) -> DataFrame
     t = _telemetry(track).where(F.size("fault_codes") > 0)
     t = place_on_vehicle(t, dim)
     e = t.select("vin", "collect_time", "vehicle_sk", "alarm_level", "speed", "soc",
-                 "odometer", "dt", F.explode("fault_codes").alias("fault_code"))
+                 "odometer", "dt", *_arrival(track), F.explode("fault_codes").alias("fault_code"))
     d = faults.select(F.col("dtc_code"), F.col("description").alias("fault_name"),
                       "system_module", F.col("risk_level").alias("dict_risk_level"))
     j = e.join(d, e["fault_code"] == d["dtc_code"], "left")
@@ -313,7 +318,7 @@ def fact_alarm(track: DataFrame, dim: DataFrame, faults: DataFrame) -> DataFrame
         F.col("alarm_level").alias("fault_level"), "fault_name", "system_module",
         "dict_risk_level", labels.category_label(F.col("system_module")).alias("category"),
         "speed", units.tenths("soc").alias("soc"),
-        units.tenths("odometer").alias("odometer_km"), "dt")
+        units.tenths("odometer").alias("odometer_km"), "dt", *_arrival(track))
 
 
 # --------------------------------------------------------------- tickets

@@ -3,19 +3,19 @@ export, the day runner, and the battery-pack and terminal-status jobs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions import units
 from voltlake.operators.temporal import fold_day_into_latest, merge_latest
 from voltlake.plans import facts, summaries
 from voltlake.sources import changes
 from voltlake.plans.dimensions import vehicle_dimension
 from voltlake.session import new_work_dir
 from voltlake.sources import sinks
+from voltlake.sources.published import PublishedTable
 from voltlake.sources.tables import Tables
 
 # --------------------------------------------------------- nested logs
@@ -53,76 +53,37 @@ def flatten_track(nested: DataFrame) -> DataFrame:
         F.col("alarm.fault_codes").alias("fault_codes"))
 
 
-def decode_flat(track: DataFrame) -> DataFrame:
-    """The flat integer-coded telemetry decoded once into physical units."""
-    return track.select(
-        "vin", "collect_time", "speed",
-        units.tenths("odometer").alias("odometer_km"),
-        units.tenths("total_voltage").alias("total_voltage"),
-        units.current_amps("total_current").alias("total_current"),
-        units.tenths("soc").alias("soc"), units.tenths("soh").alias("soh"),
-        units.degrees("lat").alias("lat"), units.degrees("lon").alias("lon"),
-        units.cell_volts_list("cell_volt_list").alias("cell_voltages"),
-        units.probe_list("probe_temp_list").alias("probe_temps"),
-        "alarm_level", "fault_codes")
-
-
 # ---------------------------------------------------- late-data restatement
 
 def restate_arrivals(spark: SparkSession, track: DataFrame, dim: DataFrame, work: str,
-                     days: list[str] | None = None) -> str:
+                     days: list[str] | None = None) -> DataFrame:
     """Load arrival days in order; late rows restate their event days.
 
-    For each arrival day D only the rows that arrived on D are read.  They
-    join the driving fact under their event dates, tagged with their load
-    day; each touched event-date partition is rewritten with its rows from
-    other load days kept.  The daily summary is then recomputed for exactly
-    the touched event dates.  Both tables live under ``work``; every day
-    reads the tables back from storage, so the lineage never grows.
-    Returns the summary table path.
+    Each arrival day's rows join the driving fact under their event dates, and
+    the daily summary is made anew for exactly the event dates they touch.
+    Both tables live under ``work``; every day reads them back from storage, so
+    the lineage never grows.  Returns the summary.
     """
-    fact_path, sum_path = f"{work}/fact_running", f"{work}/vehicle_running_1d"
-    dim_path = f"{work}/dim_vehicle"
-    dim.write.mode("overwrite").parquet(dim_path)
-    dim = spark.read.parquet(dim_path)
+    dim = PublishedTable(spark, f"{work}/dim_vehicle").publish(dim)
+    fact = PublishedTable(spark, f"{work}/fact_running", ["dt"])
+    summary = PublishedTable(spark, f"{work}/vehicle_running_1d", ["dt"])
     if days is None:
         days = sorted(r["dt"] for r in track.select("dt").distinct().collect())
-    have_fact = False
+    no_cells = spark.createDataFrame([], "vin string, dt string, max_temp double, avg_temp double")
     for day in days:
-        new = (facts.fact_running(track.where(F.col("dt") == day), dim)
-               .withColumn("etl_date", F.lit(day)))
-        new_path = f"{work}/arrivals/etl_date={day}"
-        new.write.mode("overwrite").parquet(new_path)
-        new = spark.read.schema(new.schema).parquet(new_path)
-        touched = new.select("dt").distinct()
-        pool = new
-        if have_fact:
-            kept = (spark.read.schema(new.schema).parquet(fact_path)
-                    .join(touched, "dt", "left_semi").where(F.col("etl_date") != day))
-            pool = kept.unionByName(new)
-        sinks.write_partitions(pool, fact_path)
-        have_fact = True
-        rows = (spark.read.schema(new.schema).parquet(fact_path)
-                .join(touched, "dt", "left_semi"))
-        daily = summaries.vehicle_running_1d(rows.drop("etl_date"),
-                                             _no_cells(spark), dim)
+        rows, touched = merge_arrivals(fact, track.where(F.col("dt") == day), day, lambda x: facts.fact_running(x, dim))
+        rows = rows.where(F.col("dt").isin(touched))
         loads = (rows.groupBy("vin", F.col("dt").alias("stat_date"))
-                 .agg(F.max("etl_date").alias("last_load_dt")))
-        out = (daily.join(loads, ["vin", "stat_date"], "left")
-               .withColumn("dt", F.col("stat_date")))
-        sinks.write_partitions(out, sum_path)
-    return sum_path
-
-
-def _no_cells(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "vin string, dt string, max_temp double, avg_temp double")
+                 .agg(F.max("load_dt").alias("last_load_dt")))
+        daily = summaries.vehicle_running_1d(rows.drop("load_dt"), no_cells, dim)
+        summary.publish(daily.join(loads, ["vin", "stat_date"], "left").withColumn("dt", F.col("stat_date")), replaced=touched)
+    return summary.read()
 
 
 def late_data_restatement(spark: SparkSession, track: DataFrame, dim: DataFrame,
                           work: str) -> DataFrame:
-    path = restate_arrivals(spark, track, dim, work)
-    return spark.read.parquet(path).select("vin", "stat_date", "valid_record_cnt",
-                                           "total_mileage", "last_load_dt")
+    return restate_arrivals(spark, track, dim, work).select(
+        "vin", "stat_date", "valid_record_cnt", "total_mileage", "last_load_dt")
 
 
 # --------------------------------------------------------- report export
@@ -243,59 +204,83 @@ def maintenance_summary(feed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- one day
 
-def advance_latest(spark: SparkSession, path: str, versions: DataFrame, day: str,
+def days_to_load(table: PublishedTable, rows: DataFrame, day: str) -> list[str]:
+    """Arrival days up to ``day`` that ``table`` lacks, and ``day`` itself."""
+    arrived = {r["dt"] for r in rows.where(F.col("dt") <= day).select("dt").distinct().collect()}
+    return sorted(arrived - set(table.notes.get("loaded", [])) | {day})
+
+
+def loaded_with(table: PublishedTable, days: list[str]) -> dict[str, list[str]]:
+    return {"loaded": sorted({*table.notes.get("loaded", []), *days})}
+
+
+def advance_latest(table: PublishedTable, versions: DataFrame, day: str,
                    key: str, order: list[Column]) -> DataFrame:
-    """Bring the newest-row table at ``path`` up to load day ``day``; read it back.
+    """Bring a table of the newest row per key up to load day ``day``.
 
-    ``versions`` are all versions with their load day ``dt``.  With no table
-    at ``path`` yet, every version up to ``day`` is reduced to its newest row,
-    each key placed in the partition of the day it was first seen.  After
-    that, only the day's versions are read and folded in, rewriting just the
-    partitions they touch.
+    ``versions`` are all versions with their load day ``dt``; ``table`` is
+    partitioned by ``first_dt``.  The first load reduces every version up to
+    ``day`` to its newest row, each key placed in the partition of the day it
+    was first seen.  After that, only versions of days not yet loaded are read
+    and folded in, rewriting just the partitions they touch.
     """
-    try:
-        kept = spark.read.parquet(path)
-    except AnalysisException:
-        kept = None
+    days = days_to_load(table, versions, day)
+    due = versions.where(F.col("dt").isin(days))
+    kept = table.read()
     if kept is None:
-        upto = versions.where(F.col("dt") <= day)
-        firsts = upto.groupBy(F.col(key).alias("_first_key")).agg(
+        firsts = due.groupBy(F.col(key).alias("_first_key")).agg(
             F.min("dt").alias("first_dt"))
-        newest = merge_latest(upto, key, order)
+        newest = merge_latest(due, key, order)
         touched = (newest.join(firsts, F.col(key).eqNullSafe(F.col("_first_key")))
                    .drop("_first_key"))
     else:
-        touched = fold_day_into_latest(kept, versions.where(F.col("dt") == day),
-                                       key, order, day)
-    sinks.write_partitions(touched, path, ("first_dt",))
-    return spark.read.parquet(path)
+        touched = fold_day_into_latest(kept, due, key, order, day)
+    return table.publish(touched, replaced=[], notes=loaded_with(table, days))
 
 
-def merge_arrivals(spark: SparkSession, path: str, rows: DataFrame, day: str,
-                   build: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str | None]:
-    """Add the rows that arrived up to load day ``day`` to the fact at ``path``.
+def advance_fact(fact: PublishedTable, state: PublishedTable, versions: DataFrame, day: str, key: str, order: list[Column],
+                 event_time: Column, shape: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str | None]]:
+    """Bring an accumulating fact up to load day ``day``.
 
-    ``build`` makes the fact from the arrivals since the load before.  Event days
-    they touch are rewritten, with their rows from other loads kept.  Returns
-    the whole fact and the first event day touched.
+    ``fact`` has one row per key, partitioned by the day of its ``event_time``,
+    which a later version may change.  ``state`` keeps the newest raw version of
+    each key.  It tells where a key's row was and where it belongs now; only
+    these event days are made anew from it.  Returns the fact and those days.
+    """
+    event_day = F.date_format(event_time, "yyyy-MM-dd")
+    due = versions.where(F.col("dt").isin(days_to_load(state, versions, day))).select(F.col(key).alias("_due")).distinct()
+    before = state.read()
+    now = advance_latest(state, versions, day, key, order)
+    if before is None or fact.read() is None:
+        return fact.publish(shape(now)), [r[0] for r in now.select(event_day).distinct().collect()]
+    spots = before.select(key, event_day.alias("spot")).unionByName(now.select(key, event_day.alias("spot")))
+    touched = [r[0] for r in spots.join(due, F.col(key).eqNullSafe(F.col("_due")), "left_semi").select("spot").distinct().collect()]
+    here = F.coalesce(event_day, F.lit("")).isin([spot or "" for spot in touched])
+    return fact.publish(shape(now.where(here)), replaced=touched), touched
+
+
+def merge_arrivals(table: PublishedTable, rows: DataFrame, day: str,
+                   build: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """Add the rows that arrived up to load day ``day`` to a fact.
+
+    ``build`` makes the fact's rows from arrivals and keeps their arrival day
+    ``load_dt``.  Days loaded before are left alone, in whatever order they
+    came, but for ``day`` itself, whose rows are replaced.  Event days that are
+    touched keep their rows from other loads.  Returns the fact and those days.
     """
-    try:
-        old = spark.read.parquet(path)
-    except AnalysisException:
-        old = None
-    since = old.where(F.col("load_dt") < day).agg(F.max("load_dt")).first()[0] if old is not None else None
-    arrived = rows.where(F.col("dt") <= day)
-    new = build(arrived.where(F.col("dt") > since) if since else arrived).withColumn("load_dt", F.lit(day))
-    new.write.mode("overwrite").parquet(f"{path}_arrivals/load_dt={day}")
-    new = spark.read.schema(new.schema).parquet(f"{path}_arrivals/load_dt={day}")
-    pool = new
+    days = days_to_load(table, rows, day)
+    staged = f"{table.path}/arrivals/{uuid.uuid4().hex}"
+    new = build(rows.where(F.col("dt").isin(days)).withColumn("load_dt", F.col("dt")))
+    new.write.parquet(staged)
+    new = table.spark.read.schema(new.schema).parquet(staged)
+    old = table.read()
+    pool, touched = new, new.select("dt")
     if old is not None:
-        old = spark.read.schema(new.schema).parquet(path)
-        stale = old.where(F.col("load_dt") == day).select("dt")
-        touched = new.select("dt").unionByName(stale).distinct()
-        pool = old.join(touched, "dt", "left_semi").where(F.col("load_dt") != day).unionByName(new)
-    sinks.write_partitions(pool, path)
-    return spark.read.schema(new.schema).parquet(path).drop("load_dt"), new.agg(F.min("dt")).first()[0]
+        if day in table.notes["loaded"]:
+            touched = touched.unionByName(old.where(F.col("load_dt") == day).select("dt"))
+        pool = old.where(~F.col("load_dt").isin(days)).join(touched.distinct(), "dt", "left_semi").unionByName(new)
+    event_days = sorted(r["dt"] for r in touched.distinct().collect())
+    return table.publish(pool, replaced=event_days, notes=loaded_with(table, days)), event_days
 
 
 def run_day(spark: SparkSession, root: str, day: str, work: str,
@@ -305,73 +290,67 @@ def run_day(spark: SparkSession, root: str, day: str, work: str,
 
     Dimensions are rebuilt from the snapshots; the day's arrivals are merged
     into the facts; the summaries, the report and its export follow.  Every
-    intermediate table is written under ``work``, so later steps read
-    storage, not a growing plan, and a lost executor only redoes one step.
+    table is published under ``work`` in one step, so later steps read
+    storage, not a growing plan, and a run that stops halfway leaves each table
+    as it was before or after its step.  Running the day again completes it.
 
     ``state`` keeps the newest raw version of every charging session and
     ticket between days (default: under ``work``).  Run day after day with
     the same ``state``, a day reads only its own session and ticket changes;
     the first run loads every change up to ``day``.  Run with the same ``work``,
     late rows join the event days they belong to, and every summary from the
-    first touched day on is made anew.  The report is written as text and, if the
-    URL of a ``database`` is given, to a table there.
+    first touched day on is made anew.  Days may be run in any order.  The report
+    is written as text and, if the URL of a ``database`` is given, to a table there.
     """
     t = Tables(spark, root)
     state = state or f"{work}/state"
     log = []
 
-    def save(name: str, df: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
-        path = f"{work}/{name}"
-        if part:
-            sinks.write_partitions(df, path, part)
-        else:
-            df.write.mode("overwrite").parquet(path)
-        out = spark.read.schema(df.schema).parquet(path)
+    def save(name: str, df: DataFrame) -> DataFrame:
+        out = PublishedTable(spark, f"{work}/{name}").publish(df)
         log.append((name, out.count()))
         return out
 
     first_days = []
 
-    def merge(name: str, rows: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        fact, first = merge_arrivals(spark, f"{work}/{name}", rows, day, build)
-        first_days.append(first)
+    def merge(name: str, rows: DataFrame, build: Callable[[DataFrame], DataFrame], buckets: int = 0) -> DataFrame:
+        fact, touched = merge_arrivals(PublishedTable(spark, f"{work}/{name}", ["dt"], buckets=buckets), rows, day, build)
+        first_days.extend(touched[:1])
         log.append((name, fact.count()))
-        return fact
+        return fact.drop("load_dt")
 
     dim = save("dim_vehicle", vehicle_dimension(t))
     track = t.vehicle_track
-    running = merge("fact_running", track, lambda x: facts.fact_running(x, dim))
-    cells = merge("fact_battery_cell", track, lambda x: facts.fact_battery_cell(x, dim))
+    running = merge("fact_running", track, lambda x: facts.fact_running(x, dim), buckets=32)
+    cells = merge("fact_battery_cell", track, lambda x: facts.fact_battery_cell(x, dim), buckets=16)
     extremes = merge("fact_battery_extreme", track, lambda x: facts.fact_battery_extreme(x, dim))
     alarms = merge("fact_alarm", track, lambda x: facts.fact_alarm(x, dim, t.fault_codes))
     behavior = merge("fact_behavior", t.risk_events, lambda x: facts.fact_behavior(x, dim))
     monitor = merge("fact_charge_monitor", track, lambda x: facts.fact_charge_monitor(x, dim))
-    since = min((d for d in first_days if d), default=day)
+    since = min(first_days, default=day)
     fresh = lambda fact: fact.where(F.col("dt") >= since)
 
     def save_days(name: str, df: DataFrame) -> DataFrame:
         """Replace the days from ``since`` on and return the whole summary."""
         out = df.where(F.col("stat_date") >= since).withColumn("dt", F.col("stat_date"))
-        sinks.write_partitions(out, f"{work}/{name}")
-        whole = spark.read.schema(out.schema).parquet(f"{work}/{name}").drop("dt")
+        whole = PublishedTable(spark, f"{work}/{name}", ["dt"]).publish(out, replaced=[]).drop("dt")
         log.append((name, whole.count()))
         return whole
 
-    session_state = advance_latest(spark, f"{state}/charge_session_versions",
-                                   t.charge_sessions, day, "session_id",
-                                   facts.session_version_order())
-    sessions = save("fact_charge_session",
-                    facts.shape_sessions(session_state.drop("first_dt"), dim))
-    ticket_state = {
-        table: advance_latest(spark, f"{state}/{table}_versions",
-                              facts.ticket_versions(t.biz_changes, table, ddl), day, "_key",
-                              changes.latest_change_order())
-        for table, ddl in (("alarm_workorder", changes.WORKORDER_DDL),
-                           ("safety_complaint", changes.COMPLAINT_DDL))}
-    workorders = save("fact_workorder",
-                      facts.fact_workorder(ticket_state["alarm_workorder"], dim))
-    complaints = save("fact_complaint",
-                      facts.fact_complaint(ticket_state["safety_complaint"], dim))
+    def accumulate(name: str, versions: DataFrame, key: str, order: list[Column], event_time: Column,
+                   shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        fact, _ = advance_fact(PublishedTable(spark, f"{work}/{name}", ["dt"]), PublishedTable(spark, f"{state}/{name}_versions", ["first_dt"]),
+                               versions, day, key, order, event_time, shape)
+        log.append((name, fact.count()))
+        return fact
+
+    sessions = accumulate("fact_charge_session", t.charge_sessions, "session_id", facts.session_version_order(),
+                          F.col("plug_in_time"), lambda x: facts.shape_sessions(x.drop("first_dt"), dim))
+    opened = lambda field: F.timestamp_seconds(F.get_json_object("data", f"$.{field}").cast("bigint"))
+    workorders = accumulate("fact_workorder", facts.ticket_versions(t.biz_changes, "alarm_workorder", changes.WORKORDER_DDL), "_key",
+                            changes.latest_change_order(), opened("create_time"), lambda x: facts.fact_workorder(x, dim))
+    complaints = accumulate("fact_complaint", facts.ticket_versions(t.biz_changes, "safety_complaint", changes.COMPLAINT_DDL), "_key",
+                            changes.latest_change_order(), opened("submit_time"), lambda x: facts.fact_complaint(x, dim))
     links = save("link_session_samples", facts.link_session_samples(monitor, sessions))
     r1 = save_days("vehicle_running_1d", summaries.vehicle_running_1d(fresh(running), fresh(cells), dim))
     b1 = save_days("vehicle_behavior_1d", summaries.vehicle_behavior_1d(fresh(behavior), r1))

@@ -1,10 +1,8 @@
-"""Writers: partition overwrite, bucketed fact tables, whole-table replacement,
-report export over JDBC, snapshot import and cold-tier archiving."""
+"""Writers: partition overwrite, bucketed fact tables, report export over JDBC
+and snapshot import."""
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,32 +33,23 @@ def write_bucketed(df: DataFrame, table: str, buckets: int, *, key: str = "vin",
 
     Later joins and windows on ``key`` read the buckets without a shuffle.
     If the table exists, only the partitions that ``df`` produces are replaced.
+    Rows are dealt out by partition and bucket first, so that a task does not
+    write a file for every bucket; a very full bucket is split over several.
     """
     spark = df.sparkSession
+    dealt = (df.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+             .hint("rebalance", *partition_cols, "_bucket").drop("_bucket"))
     if spark.catalog.tableExists(table):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        df.select(spark.table(table).columns).write.mode("overwrite").insertInto(table)
+        dealt.select(spark.table(table).columns).write.mode("overwrite").insertInto(table)
         return
-    w = (df.write.mode("overwrite").format(fmt).bucketBy(buckets, key)
+    w = (dealt.write.mode("overwrite").format(fmt).bucketBy(buckets, key)
          .sortBy(*sort_by).partitionBy(*partition_cols))
     if path:
         w = w.option("path", path)
     w.saveAsTable(table)
 
 
-def replace_table(df: DataFrame, base_path: str) -> str:
-    """Write a whole table to a new version folder and return its path.
-
-    A static overwrite of a path that the plan is still reading would delete
-    the input first, so the new state goes to ``base_path/v=<id>``; the
-    caller points readers at the returned path once the write succeeded.
-    """
-    version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{base_path.rstrip('/')}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def export_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "overwrite",
                 driver: str | None = None, properties: dict[str, str] | None = None) -> None:
     """Sync a small report table to a relational database."""
@@ -96,36 +85,3 @@ def import_snapshot(spark: SparkSession, url: str, table: str, target: str, day:
     snap = import_jdbc(spark, url, table, driver=driver).withColumn("dt", F.lit(day))
     write_partitions(snap, target, ("dt",))
     return spark.read.parquet(target).where(F.col("dt") == day)
-
-
-def archive_cold(spark: SparkSession, hot_table: str, cold_path: str, run_date: str,
-                 keep_days: int = 365) -> list[str]:
-    """Move partitions older than ``keep_days`` from a hot table to cold storage.
-
-    All cold days are copied to ``cold_path`` (dynamic partition overwrite, so a
-    rerun rewrites the same folders) and read back; only if every day has its
-    count of rows there are their partitions dropped from the hot table.
-    The hot table is a managed one, so the catalog removes the files of a
-    dropped partition.  Returns the moved dates.
-    """
-    cutoff = (_dt.date.fromisoformat(run_date) - _dt.timedelta(days=keep_days)).isoformat()
-    cold = spark.table(hot_table).where(F.col("dt") < cutoff)
-
-    def counts(df: DataFrame) -> dict[str, int]:
-        return {r["dt"]: r["count"] for r in df.groupBy("dt").count().collect()}
-
-    expected = counts(cold)
-    if not expected:
-        return []
-    write_partitions(cold, cold_path, [c for c in ("dt", "hr") if c in cold.columns])
-    copied = counts(spark.read.schema(cold.schema).parquet(cold_path))
-    if wrong := {day: copied.get(day, 0) for day, n in expected.items() if copied.get(day, 0) != n}:
-        raise RuntimeError(f"archive of {hot_table}: copied {wrong}, expected {expected}")
-    specs = [dict(part.split("=", 1) for part in r["partition"].split("/"))
-             for r in spark.sql(f"SHOW PARTITIONS {hot_table}").collect()]
-    drops = ", ".join("PARTITION (" + ", ".join(f"{k}='{v}'" for k, v in spec.items()) + ")"
-                      for spec in specs if spec["dt"] in expected)
-    spark.sql(f"ALTER TABLE {hot_table} DROP {drops}")
-    if not spark.table(hot_table).where(F.col("dt") < cutoff).isEmpty():
-        raise RuntimeError(f"archive: cold rows are still in {hot_table}")
-    return sorted(expected)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from voltlake.operators.temporal import merge_latest
 from voltlake.plans import facts
+from voltlake.sources.published import PublishedTable
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -83,34 +84,27 @@ def upsert_sessions(stream: DataFrame, table_path: str, checkpoint: str, *,
                     interval: str = "1 minute") -> StreamingQuery:
     """Keep one current raw version per session, upserting each micro-batch.
 
-    The keyed table is partitioned by a hash bucket of ``session_id``.  A
-    batch reads only the buckets its keys fall in, merges them with its rows
-    (newest version by load day, latest milestone, larger status) and
-    overwrites just those buckets.  Re-running a batch after a failure gives
-    the same table, so the upsert is exactly-once.
+    The table is a published one, partitioned by a hash bucket of
+    ``session_id``.  A batch reads only the buckets its keys fall in, merges
+    them with its rows (newest version by load day, latest milestone, larger
+    status) and replaces just those buckets in one step.  Re-running a batch
+    after a failure gives the same table, so the upsert is exactly-once.
     """
-    spark = stream.sparkSession
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(
             "bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("string"))
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
-        pool = rows
-        try:
-            current = (spark.read.schema(rows.schema).parquet(table_path)
-                       .where(F.col("bucket").isin(touched)))
-            pool = current.unionByName(rows)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        merged = merge_latest(pool, "session_id", facts.session_version_order())
-        (merged.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(table_path))
+        table = session_table(batch.sparkSession, table_path)
+        current = table.read()
+        pool = rows if current is None else current.where(F.col("bucket").isin(touched)).unionByName(rows)
+        table.publish(merge_latest(pool, "session_id", facts.session_version_order()), replaced=touched)
 
     w = (stream.writeStream.foreachBatch(merge_batch)
          .option("checkpointLocation", checkpoint))
     return _run(_trigger(w, available_now, interval).start(), available_now)
+
+
+def session_table(spark: SparkSession, path: str) -> PublishedTable:
+    return PublishedTable(spark, path, ["bucket"])
