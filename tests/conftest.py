@@ -76,6 +76,8 @@ def norm(v):
         v = v.item()
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):  # a struct, as DuckDB returns it
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bool):

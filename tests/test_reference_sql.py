@@ -7,11 +7,12 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_run
-from voltlake.plans import dimensions, facts, kpis, reference_sql, summaries
+from voltlake.plans import dimensions, facts, incident_sql, incidents, kpis, reference_sql, summaries
 
 # The SQL of a job is named after the function that runs it.
-SQL = {name.removesuffix("_SQL").lower(): text for name, text in vars(reference_sql).items() if name.endswith("_SQL")}
-JOBS = {name: getattr(module, f"run_{name}") for name in SQL for module in (dimensions, facts, summaries, kpis) if hasattr(module, f"run_{name}")}
+SQL = {name.removesuffix("_SQL").lower(): text for module in (reference_sql, incident_sql)
+       for name, text in vars(module).items() if name.endswith("_SQL")}
+JOBS = {name: getattr(module, f"run_{name}") for name in SQL for module in (dimensions, facts, incidents, summaries, kpis) if hasattr(module, f"run_{name}")}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

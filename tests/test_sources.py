@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from voltlake.sources import logs, sinks
@@ -55,3 +57,18 @@ def test_register_day_skips_missing_hours_and_is_idempotent(spark, scratch_dir):
                  .groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("n")).collect())
     assert got == [("2026-03-01", "00", 2), ("2026-03-01", "03", 4)]
     assert dict(spark.table(table).dtypes)["hr"] == "string"
+
+
+def test_event_logs_keep_text_and_tolerate_no_broken_line(spark, scratch_dir):
+    text = 'said "no"\n\t\\ 刹车 🚗 '
+    empty = {log: spark.createDataFrame([("{}", "2026-03-01")], "value string, dt string") for log in logs.EVENT_LOG_DDL}
+    good = spark.createDataFrame([(json.dumps({"vin": "V", "submit_time": 1500, "content": text}), "2026-03-02")], "value string, dt string")
+    for log, rows in (empty | {"app_feedback": good}).items():
+        rows.write.partitionBy("dt").option("compression", "gzip").text(f"{scratch_dir}/{log}")
+    got = {r["log"]: r for r in logs.read_event_logs(spark, scratch_dir).collect()}
+    assert got["app_feedback"]["detail"] == text and got["app_feedback"]["vin"] == "V" and len(got) == 4
+    assert got["vehicle_sys"]["vin"] is None and got["vehicle_sys"]["dt"] == "2026-03-01"
+    cut = spark.createDataFrame([('{"vin": "V', "2026-03-03")], "value string, dt string")
+    cut.write.mode("append").partitionBy("dt").text(f"{scratch_dir}/safety_risk")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        logs.read_event_logs(spark, scratch_dir).collect()

@@ -66,6 +66,31 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop(edge, "_carry", _SPLIT)
 
 
+def with_latest(rows: DataFrame, events: DataFrame, key: str, time: str, order: Sequence[str],
+                cols: Sequence[str], out: str, split_sec: int = 3600) -> DataFrame:
+    """Add ``out``, the latest event of the row's ``key`` at or before its ``time``.
+
+    ``out`` is a struct of the event's ``order`` and ``cols``, null without one.
+    ``order`` begins with the event's time and decides between events at one time.
+    An event long ago is carried on from split to split, one row per key and
+    split, and adds no rows of its own.
+    """
+    found = (events.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
+             .select(key, F.col(order[0]).alias(time), F.struct(*order, *cols).alias(out)))
+    both = (rows.withColumn(out, F.lit(None).cast(found.schema[out].dataType)).withColumn("_row", F.lit(1))
+            .unionByName(found.withColumn("_row", F.lit(0)), allowMissingColumns=True)
+            .withColumn(_SPLIT, time_split(F.col(time), split_sec)))
+    so_far = (Window.partitionBy(key, _SPLIT).orderBy(time, "_row")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(key).orderBy(_SPLIT)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (both.groupBy(key, _SPLIT).agg(F.max(out).alias("_last"))
+               .select(key, _SPLIT, F.max("_last").over(earlier).alias("_carry")))
+    return (both.withColumn(out, F.max(out).over(so_far)).where("_row = 1")
+            .join(carried, [key, _SPLIT], "left")
+            .withColumn(out, F.coalesce(out, "_carry")).drop("_row", "_carry", _SPLIT))
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 value: str, split: Column, out: str) -> DataFrame:
     """Running sum of ``value`` within ``keys`` by ``order``, current row included.

@@ -1,7 +1,10 @@
-"""General ordered-sequence operators: peak concurrency, streaks, trimmed means."""
+"""General ordered-sequence operators: peak concurrency, streaks, spells,
+trimmed means."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +103,29 @@ def longest_active_streak(days: DataFrame, key: str, day: str, max_gap: int = 2)
     return best.select(key, F.col("b.len").cast("bigint").alias("longest_span_days"),
                        F.date_format("b.s", "yyyy-MM-dd").alias("span_start"),
                        F.date_format("b.e", "yyyy-MM-dd").alias("span_end"))
+
+
+def spells(df: DataFrame, keys: Sequence[str], time: str, gap_sec: int,
+           folds: Mapping[str, Callable[[str], Column]], same: Sequence[str] = ()) -> DataFrame:
+    """Unbroken runs of moments: one row per run with its ``start`` and ``end``.
+
+    ``df`` has one row per ``keys`` and ``time``.  A moment goes on with the run
+    of the one just before it if it comes at most ``gap_sec`` later and has the
+    same values in ``same``.  ``folds`` says how each other column is combined, by
+    a function such as ``F.max`` that may be applied again to its own results.
+
+    Runs are first found within hours and then joined across them, so a key
+    with very many moments is shared by many tasks.
+    """
+    def join(parts: DataFrame, by: list[str]) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy("start")
+        goes_on = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order)) <= gap_sec * 1000000
+        for c in same:
+            goes_on &= F.lag(c).over(order).eqNullSafe(F.col(c))
+        return (parts.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+                .withColumn("_run", F.sum("_new").over(order)).groupBy(*by, *same, "_run")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), *(f(c).alias(c) for c, f in folds.items()))
+                .drop("_run"))
+
+    moments = df.withColumns({"start": F.col(time), "end": F.col(time), "_hour": time_split(F.col(time))})
+    return join(join(moments, [*keys, "_hour"]).drop("_hour"), list(keys))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltlake import config
 from voltlake.functions import labels
 from voltlake.functions.keys import date_text, md5_key
-from voltlake.operators.temporal import scd2_as_of, scd2_replay, scd2_step
+from voltlake.operators.temporal import join_point_in_time, scd2_as_of, scd2_replay, scd2_step
 from voltlake.session import new_work_dir
 from voltlake.sources.published import PublishedTable
 from voltlake.sources.tables import Tables
@@ -119,6 +119,29 @@ def vehicle_dimension(tables: Tables) -> DataFrame:
                                tables.owner_links)
 
 
+# --------------------------------------------------------------- SIM cards
+
+def vehicle_sim_history(cards: DataFrame, terminal: DataFrame) -> DataFrame:
+    """Type-2 history of each vehicle's SIM card, with the terminal logins of its time.
+
+    A vehicle with several cards on a day has the one activated last.  Logins
+    with another card than the one on record point to a swapped or stolen card.
+    """
+    today = (cards.where("vin is not null").groupBy("vin", "dt")
+             .agg(F.max(F.struct("active_date", "iccid", F.col("operator").alias("sim_operator"))).alias("card"))
+             .select("vin", F.to_date("dt").alias("snap_date"), "card.iccid", "card.sim_operator"))
+    versions = scd2_replay(today, "vin", "snap_date", [F.col("iccid")], first_day=first_snapshot_day(cards),
+                           initial_start=config.VEHICLE_INITIAL_START, make_sk=_sk, sk="version",
+                           columns=["version", "vin", "iccid", "sim_operator", "start_date", "end_date"])
+    # Logins are counted by day and card before they meet the versions.
+    logins = (terminal.where("event_type = 'LOGIN' and vin is not null and event_time is not null and iccid is not null")
+              .select("vin", "event_time", F.col("iccid").alias("used")).distinct()
+              .groupBy("vin", "used", F.to_date("event_time").alias("day")).agg(F.count("*").alias("n")))
+    placed = join_point_in_time(logins, versions, "vin", "day", sk="version", carry=["iccid"])
+    counts = placed.groupBy("version").agg(F.sum("n").alias("login_cnt"), F.sum(F.when(F.col("used") != F.col("iccid"), F.col("n"))).alias("other_card_cnt"))
+    return versions.join(counts, "version", "left").na.fill(0, ["login_cnt", "other_card_cnt"]).drop("version")
+
+
 # ------------------------------------------------------------------- users
 
 def user_today(users: DataFrame, day: str | None = None) -> DataFrame:
@@ -288,6 +311,12 @@ def run_dim_user_daily(spark: SparkSession, root: str) -> DataFrame:
     return publish_user_day(PublishedTable(spark, new_work_dir(spark, "dim-user")), users, last)
 
 
+def run_vehicle_sim_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    table = PublishedTable(spark, new_work_dir(spark, "sim-history"))
+    return table.publish(vehicle_sim_history(t.sim_card, t.vehicle_sys))
+
+
 def run_dim_fault_code(spark: SparkSession, root: str) -> DataFrame:
     return dim_fault_code(Tables(spark, root).fault_codes)
 

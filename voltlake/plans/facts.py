@@ -17,8 +17,10 @@ from voltlake import config
 from voltlake.functions import labels, units
 from voltlake.functions.keys import (MICROS_FMT, MILLIS_FMT, date_text, md5_key,
                                      seconds_between, whole_minutes)
+from voltlake.operators.ordered import time_split, with_latest, with_neighbour
 from voltlake.operators.temporal import fold_day_into_latest, join_point_in_time, merge_latest
 from voltlake.plans.dimensions import vehicle_dimension
+from voltlake.session import stored
 from voltlake.sources import changes
 from voltlake.sources.tables import Tables
 
@@ -473,65 +475,85 @@ LINK_COLUMNS = ["session_id", "vin", "sample_cnt", "max_power_kw", "max_probe_te
                 "over_temp_cnt", "over_current_cnt"]
 
 
-def assign_samples(samples: DataFrame, sessions: DataFrame,
-                   bucket_sec: int = 3600) -> DataFrame:
-    """The session of each charging sample instant: (vin, collect_time, session_id).
+def session_layers(sessions: DataFrame) -> list[DataFrame]:
+    """Sessions in layers for looking up the one that a moment belongs to.
 
-    A sample belongs to the session of its vin with start <= t < end (an open
-    end runs to the vin's last sample); if several match, the latest start,
-    then the greater id.  Samples are first reduced to one row per instant;
-    sessions are spread over the hour buckets they cover and joined on
-    ``(vin, bucket)``, so a vehicle with many samples is split by hour and the
-    join never pairs a sample with sessions of other hours.
+    That is the last one started of the first layer in which it has not ended.
+    All sessions are in the first layer; the next one keeps those that outlast
+    the session started after them.  Sessions of a vehicle seldom overlap, so
+    there are one or two layers.
     """
-    micros = F.unix_micros
-    width = bucket_sec * 1000000
-    inst = (samples.select("vin", "collect_time").distinct()
-            .withColumn("_b", F.floor(micros(F.col("collect_time")) / width)))
-    last_b = inst.groupBy("vin").agg(F.max("_b").alias("_last_b"))
-    s = (sessions.where(F.col("start_charge_time").isNotNull())
-         .select("vin", "session_id", "start_charge_time", "end_charge_time")
-         .join(last_b, "vin", "inner"))
-    first_b = F.floor(micros(F.col("start_charge_time")) / width)
-    end_b = F.coalesce(F.floor((micros(F.col("end_charge_time")) - 1) / width),
-                       F.col("_last_b"))
-    end_b = F.least(end_b, F.col("_last_b"))
-    s = s.withColumn("_b", F.explode(
-        F.when(end_b >= first_b, F.sequence(first_b, end_b)).otherwise(F.array())))
-    j = inst.join(s, ["vin", "_b"], "inner").where(
-        (F.col("start_charge_time") <= F.col("collect_time"))
-        & (F.col("end_charge_time").isNull()
-           | (F.col("collect_time") < F.col("end_charge_time"))))
-    return (j.groupBy("vin", "collect_time")
-            .agg(F.max_by("session_id", F.struct("start_charge_time", "session_id"))
-                 .alias("session_id")))
+    endless = F.lit(2 ** 62)
+    layer = (sessions.select("vin", "session_id", "start_charge_time",
+                             F.coalesce(F.unix_micros("end_charge_time"), endless).alias("until"))
+             .where(F.unix_micros("start_charge_time") < F.col("until")))
+    layers = []
+    while not (layer := stored(layer, "session-layer")).isEmpty():
+        layers.append(layer)
+        after = with_neighbour(layer, ["vin"], ["start_charge_time", "session_id"], ["until"],
+                               time_split(F.col("start_charge_time"), 86400), direction="next")
+        layer = after.where(F.col("until") > F.col("next_until")).select(layer.columns)
+    return layers
 
 
-def link_session_samples(samples: DataFrame, sessions: DataFrame) -> DataFrame:
+def label_samples(samples: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The monitor samples with the ``session_id`` they belong to, null if none.
+
+    A sample belongs to the session of its vin with start <= t < end, without
+    an end to any later one; if several match, the latest start, then the
+    greater id.
+    """
+    out, found = samples, [F.lit(None).cast("string")]
+    for i, layer in enumerate(session_layers(sessions)):
+        out = with_latest(out, layer, "vin", "collect_time", ["start_charge_time", "session_id"], ["until"], f"_layer{i}")
+        last = F.col(f"_layer{i}")
+        found.append(F.when(F.unix_micros("collect_time") < last["until"], last["session_id"]))
+    return out.select(*samples.columns, F.coalesce(*found).alias("session_id"))
+
+
+def session_totals(labelled: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session: its sample count, peak power and temperature, flag counts."""
-    a = assign_samples(samples, sessions)
-    per_inst = (samples.groupBy("vin", "collect_time")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("power_kw").alias("p"),
-                     F.max("max_probe_temp").alias("t"),
-                     F.sum("is_over_temp").alias("ot"), F.sum("is_over_current").alias("oc")))
-    per_session = (per_inst.join(a, ["vin", "collect_time"], "inner")
-                   .groupBy("session_id")
-                   .agg(F.sum("n").alias("sample_cnt"), F.max("p").alias("max_power_kw"),
-                        F.max("t").alias("max_probe_temp"),
-                        F.sum("ot").alias("over_temp_cnt"),
-                        F.sum("oc").alias("over_current_cnt")))
-    base = sessions.select("session_id", "vin")
-    out = base.join(per_session, "session_id", "left")
-    return out.select(
-        "session_id", "vin", F.coalesce("sample_cnt", F.lit(0)).alias("sample_cnt"),
-        "max_power_kw", "max_probe_temp",
-        F.coalesce("over_temp_cnt", F.lit(0)).cast("bigint").alias("over_temp_cnt"),
-        F.coalesce("over_current_cnt", F.lit(0)).cast("bigint").alias("over_current_cnt"))
+    per_session = labelled.where("session_id is not null").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("sample_cnt"), F.max("power_kw").alias("max_power_kw"),
+        F.max("max_probe_temp").alias("max_probe_temp"),
+        F.sum("is_over_temp").alias("over_temp_cnt"),
+        F.sum("is_over_current").alias("over_current_cnt"))
+    out = sessions.select("session_id", "vin").join(per_session, "session_id", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return out.select("session_id", "vin", count("sample_cnt"), "max_power_kw", "max_probe_temp",
+                      count("over_temp_cnt"), count("over_current_cnt"))
 
 
-def label_samples(samples: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The monitor samples with the session id they belong to (null if none)."""
-    return samples.join(assign_samples(samples, sessions), ["vin", "collect_time"], "left")
+def link_session_samples(samples: DataFrame, sessions: DataFrame) -> DataFrame:
+    return session_totals(label_samples(samples, sessions), sessions)
+
+
+def with_peaks(sessions: DataFrame, totals: DataFrame) -> DataFrame:
+    """The session fact with the peak power and temperature of its samples."""
+    return sessions.join(totals.select("session_id", F.col("max_power_kw").alias("peak_power_kw"),
+                                       F.col("max_probe_temp").alias("peak_temp")), "session_id", "left")
+
+
+# -------------------------------------------------------- past ticket states
+
+def restore_tickets(feed: DataFrame, moment: str = "2026-03-08 00:00:00") -> DataFrame:
+    """Every ticket as it stood at ``moment`` (UTC), from its last change up to then.
+
+    Deleted tickets are left out until they are inserted again.
+    """
+    kinds = ("insert", "update", "delete", "bootstrap-insert")
+    record = F.coalesce(*(F.when(F.col("table") == table, F.get_json_object("data", f"$.{field}"))
+                          for table, field in changes.RECORD_KEYS.items()))
+    upto = F.unix_millis(F.lit(moment).cast("timestamp"))
+    last = (feed.where(F.col("type").isin(*kinds) & (F.col("ts") <= upto))
+            .select(F.col("table").alias("source_table"), record.alias("record_id"),
+                    F.struct("ts", changes.change_rank(F.col("type")).alias("rank"), "data").alias("e"))
+            .where("record_id is not null")
+            .groupBy("source_table", "record_id").agg(F.max("e").alias("e"))
+            .where("e.rank < 2"))
+    field = lambda name: F.get_json_object("e.data", f"$.{name}").alias(name)
+    return last.select("source_table", "record_id", field("vin"), field("status"),
+                       F.timestamp_millis("e.ts").alias("changed_at"), F.col("e.data").alias("data"))
 
 
 # ------------------------------------------------- (spark, root) entry points
@@ -594,6 +616,10 @@ def run_accident_latest(spark: SparkSession, root: str) -> DataFrame:
     return accident_latest(x.t.biz_changes, x.dim)
 
 
+def run_restore_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return restore_tickets(Tables(spark, root).biz_changes)
+
+
 def run_change_history(spark: SparkSession, root: str) -> DataFrame:
     return change_history(Tables(spark, root).biz_changes)
 
@@ -601,5 +627,8 @@ def run_change_history(spark: SparkSession, root: str) -> DataFrame:
 def run_link_session_samples(spark: SparkSession, root: str) -> DataFrame:
     x = FactInputs(spark, root)
     samples = fact_charge_monitor(x.t.vehicle_track, x.dim)
-    sessions = fact_charge_session(x.t.charge_sessions, x.dim)
-    return link_session_samples(samples, sessions)
+    sessions = stored(fact_charge_session(x.t.charge_sessions, x.dim), "charge-sessions")
+    labelled = stored(label_samples(samples, sessions), "charge-samples")
+    totals = stored(session_totals(labelled, sessions), "session-totals")
+    stored(with_peaks(sessions, totals), "charge-sessions-with-peaks")
+    return totals

@@ -12,7 +12,10 @@ from voltlake import config
 from voltlake.functions.keys import month_text
 from voltlake.operators import sequences
 from voltlake.operators.ordered import rank_desc
+from voltlake.operators.temporal import join_point_in_time
+from voltlake.plans.dimensions import dim_user_history
 from voltlake.plans.summaries import SummaryInputs, _count_if, _pct
+from voltlake.session import stored
 
 
 def _month_of(c: str) -> Column:
@@ -30,14 +33,14 @@ def _months_between(first: str, last: str) -> list[str]:
     return out
 
 
-def fleet_size_by_month(dim: DataFrame, months: list[str], latest_snapshot: str) -> DataFrame:
-    """Vehicles of the dimension valid on each month's reference day.
+def valid_by_month(dim: DataFrame, months: list[str], latest_snapshot: str) -> DataFrame:
+    """Versions of a dimension with each ``month`` on whose reference day they are valid.
 
     The reference day is the month's last day, or the latest snapshot day if
     that is earlier.  The month list is a calendar range (bounded by the span
     of the data, not its volume); each version is matched to the reference
     days inside its validity interval with an array filter, so no join or
-    broadcast of the fleet is needed.
+    broadcast of the dimension is needed.
     """
     refs = []
     for m in months:
@@ -46,11 +49,14 @@ def fleet_size_by_month(dim: DataFrame, months: list[str], latest_snapshot: str)
         ref = min(nxt - _dt.timedelta(days=1), _dt.date.fromisoformat(latest_snapshot))
         refs.append(F.struct(F.lit(m).alias("month"), F.lit(ref).alias("ref")))
     if not refs:
-        return dim.sparkSession.createDataFrame([], "month string, fleet_size bigint")
+        return dim.withColumn("month", F.lit("")).limit(0)
     hits = F.filter(F.array(*refs), lambda r: (r["ref"] >= F.col("start_date"))
                     & (r["ref"] <= F.col("end_date")))
-    return (dim.select("vin", F.explode(hits).alias("r"))
-            .groupBy(F.col("r.month").alias("month"))
+    return dim.select("*", F.explode(hits).alias("_r")).withColumn("month", F.col("_r.month")).drop("_r")
+
+
+def fleet_size_by_month(dim: DataFrame, months: list[str], latest_snapshot: str) -> DataFrame:
+    return (valid_by_month(dim, months, latest_snapshot).groupBy("month")
             .agg(F.countDistinct("vin").alias("fleet_size")))
 
 
@@ -280,6 +286,71 @@ def period_rollup(running_1d: DataFrame) -> DataFrame:
     return out
 
 
+def group_period_totals(running_1d: DataFrame) -> DataFrame:
+    """Totals by province, city and vehicle model over weeks, months, quarters, the last 7 days and to date.
+
+    Each vehicle-day is listed once for each of its groups and periods and added
+    up per vehicle first, so that vehicles are counted without gathering a group.
+    """
+    day, last = F.to_date("stat_date"), running_1d.agg(F.max("stat_date")).first()[0]
+    recent = F.date_sub(F.to_date(F.lit(last)), 6)
+    known = lambda c: F.when(F.col(c) != "-1", F.col(c)).otherwise("Unknown")
+    groups = F.array(*(F.struct(F.lit(kind).alias("group_type"), known(c).alias("group_value"))
+                       for kind, c in (("province", "province_code"), ("city", "city_code"), ("model", "model_name"))))
+    start = {unit: F.trunc(day, unit) for unit in ("week", "month", "quarter")} | {
+        "last_7d": F.when(day >= recent, recent), "to_date": F.to_date(F.lit("0001-01-01"))}
+    periods = F.filter(F.array(*(F.struct(F.lit(kind).alias("period_type"), s.alias("start")) for kind, s in start.items())),
+                       lambda p: p["start"].isNotNull())
+    by = ["group_type", "group_value", "period_type", "start"]
+    sums = [F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("total_mileage", "driving_duration_min", "energy_consumption_kwh")]
+    first = F.min("stat_date").alias("stat_date")
+    each = (running_1d.select("*", F.inline(groups)).select("*", F.inline(periods))
+            .groupBy(*by, "vin").agg(*sums, first))
+    return each.groupBy(*by).agg(F.count("*").alias("vehicle_cnt"), *sums, first).select(
+        *by[:3], F.when(F.col("period_type") == "to_date", F.col("stat_date")).otherwise(F.date_format("start", "yyyy-MM-dd")).alias("period_start"),
+        "vehicle_cnt", "total_mileage", F.col("driving_duration_min").cast("bigint").alias("driving_duration_min"),
+        F.col("energy_consumption_kwh").alias("energy_kwh"))
+
+
+def user_group_safety(behavior: DataFrame, complaints: DataFrame, users: DataFrame, latest_snapshot: str) -> DataFrame:
+    """Monthly risky driving, warnings and complaints per 100 users, by gender and age band.
+
+    Events are counted per user and day before they meet the user's version of
+    that day.
+    """
+    warning = F.col("risk_type").isin("FATIGUE", "UNBUCKLED")
+    events = behavior.distinct().groupBy("user_id", "dt").agg(F.count("*").alias("risk_event_cnt"), F.count_if(warning).alias("warning_cnt"))
+    cases = complaints.groupBy("user_id", "dt").agg(F.count("*").alias("complaint_cnt"))
+    both = events.unionByName(cases, allowMissingColumns=True).where("dt is not null").withColumn("day", F.to_date("dt"))
+    group = ["month", "gender", "age_group"]
+    placed = join_point_in_time(both, users, "user_id", "day", sk="user_sk", carry=["gender", "age_group"])
+    counts = stored(placed.groupBy(F.substring("dt", 1, 7).alias("month"), F.coalesce("gender", F.lit("未知")).alias("gender"),
+                                   F.coalesce("age_group", F.lit("Unknown")).alias("age_group"))
+                    .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("risk_event_cnt", "warning_cnt", "complaint_cnt"))), "user-groups")
+    months = sorted(r["month"] for r in counts.select("month").distinct().collect())
+    size = valid_by_month(users, months, latest_snapshot).groupBy(*group).agg(F.countDistinct("user_id").alias("user_cnt"))
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    rate = lambda c: F.when(F.col("user_cnt") > 0, F.col(c) / F.col("user_cnt") * 100).alias(c.replace("risk_event_cnt", "events").replace("complaint_cnt", "complaints") + "_per_100_users")
+    return (size.join(counts, group, "full").select(*group, *map(none, ("user_cnt", "risk_event_cnt", "warning_cnt", "complaint_cnt")))
+            .select("*", rate("risk_event_cnt"), rate("complaint_cnt")))
+
+
+def battery_batch_quality(abnormal_1d: DataFrame, health_1d: DataFrame, packs: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Abnormal days, alarm days and state of health by battery supplier and production batch."""
+    fitted = (packs.where("vin is not null").groupBy("vin", F.col("dt").alias("stat_date"))
+              .agg(F.max(F.struct("pack_code", "supplier_id", "production_batch")).alias("pack")))
+    days = (abnormal_1d.join(health_1d.select("vin", "stat_date", "avg_soh"), ["vin", "stat_date"], "left")
+            .join(fitted, ["vin", "stat_date"]))
+    abnormal = F.greatest("voltage_abnormal_cnt", "temp_abnormal_cnt", "thermal_risk_cnt", "consistency_risk_cnt") > 0
+    batches = days.groupBy("pack.supplier_id", "pack.production_batch").agg(
+        F.countDistinct("pack.pack_code").alias("pack_cnt"), F.count("*").alias("vehicle_day_cnt"), F.count_if(abnormal).alias("abnormal_day_cnt"),
+        F.count_if(F.col("is_alarm_triggered") == 1).alias("alarm_day_cnt"), F.avg("avg_soh").alias("avg_soh"))
+    names = suppliers.groupBy("supplier_id").agg(F.max(F.struct("dt", "supplier_name")).alias("s")).select("supplier_id", "s.supplier_name")
+    return batches.join(names, "supplier_id", "left").select(
+        "supplier_id", "production_batch", F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name"), "pack_cnt", "vehicle_day_cnt",
+        "abnormal_day_cnt", "alarm_day_cnt", (F.col("abnormal_day_cnt") / F.col("vehicle_day_cnt") * 100).alias("abnormal_day_rate"), "avg_soh")
+
+
 def period_compare(running_1d: DataFrame) -> DataFrame:
     """Weekly mileage per vehicle with week-on-week and year-on-year change and rank."""
     wk = (running_1d.groupBy("vin", F.date_trunc("week", F.to_date("stat_date")).alias("_w"))
@@ -323,8 +394,14 @@ def trimmed_mean_energy(sessions: DataFrame) -> DataFrame:
 
 # ------------------------------------------------- (spark, root) entry points
 
+def _stored_running(x: SummaryInputs) -> SummaryInputs:
+    """The daily summary is written once where a job reads it several times."""
+    x.replace("running_1d", stored(x.running_1d(), "vehicle-days"))
+    return x
+
+
 def run_fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return fleet_kpis(SummaryInputs(spark, root))
+    return fleet_kpis(_stored_running(SummaryInputs(spark, root)))
 
 
 def run_accident_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -359,11 +436,26 @@ def run_team_response_quarterly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_period_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return period_rollup(SummaryInputs(spark, root).running_1d())
+    return period_rollup(_stored_running(SummaryInputs(spark, root)).running_1d())
 
 
 def run_period_compare(spark: SparkSession, root: str) -> DataFrame:
-    return period_compare(SummaryInputs(spark, root).running_1d())
+    return period_compare(_stored_running(SummaryInputs(spark, root)).running_1d())
+
+
+def run_group_period_totals(spark: SparkSession, root: str) -> DataFrame:
+    return group_period_totals(_stored_running(SummaryInputs(spark, root)).running_1d())
+
+
+def run_user_group_safety(spark: SparkSession, root: str) -> DataFrame:
+    x = SummaryInputs(spark, root)
+    latest = x.t.app_users.agg(F.max("dt")).first()[0]
+    return user_group_safety(x.behavior(), x.complaints(), stored(dim_user_history(x.t.app_users), "users"), latest)
+
+
+def run_battery_batch_quality(spark: SparkSession, root: str) -> DataFrame:
+    x = SummaryInputs(spark, root)
+    return battery_batch_quality(x.abnormal_1d(), x.health_1d(), x.t.battery_pack, x.t.supplier_info)
 
 
 def run_peak_station_concurrency(spark: SparkSession, root: str) -> DataFrame:

@@ -351,7 +351,9 @@ def run_day(spark: SparkSession, root: str, day: str, work: str,
                             changes.latest_change_order(), opened("create_time"), lambda x: facts.fact_workorder(x, dim))
     complaints = accumulate("fact_complaint", facts.ticket_versions(t.biz_changes, "safety_complaint", changes.COMPLAINT_DDL), "_key",
                             changes.latest_change_order(), opened("submit_time"), lambda x: facts.fact_complaint(x, dim))
-    links = save("link_session_samples", facts.link_session_samples(monitor, sessions))
+    samples = save("charge_samples_of_sessions", facts.label_samples(monitor, sessions))
+    links = save("link_session_samples", facts.session_totals(samples, sessions))
+    save("charge_sessions_with_peaks", facts.with_peaks(sessions, links))
     r1 = save_days("vehicle_running_1d", summaries.vehicle_running_1d(fresh(running), fresh(cells), dim))
     b1 = save_days("vehicle_behavior_1d", summaries.vehicle_behavior_1d(fresh(behavior), r1))
     h1 = save_days("battery_health_1d", summaries.battery_health_1d(fresh(cells), fresh(extremes), dim))

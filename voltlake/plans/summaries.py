@@ -792,6 +792,10 @@ class SummaryInputs:
         self.dim = vehicle_dimension(self.t)
         self._built: dict[str, DataFrame] = {}
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let later callers of an accessor get these rows."""
+        self._built[name] = rows
+
     @_built_once
     def running(self) -> DataFrame:
         return facts.fact_running(self.t.vehicle_track, self.dim)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -35,22 +36,34 @@ TRACK_DDL = (
     "charger_id string, station_id string, bms_charge_status int, alarm_level int, "
     "fault_codes array<string>")
 
-# The nested raw telemetry shape in physical units (times in epoch ms).
-RAW_TRACK_DDL = (
-    "common struct<vin:string, iccid:string, msg_id:string, collect_time:bigint, "
-    "receive_time:bigint>, "
-    "vehicle struct<status:int, charge_status:int, run_mode:int, speed:double, "
-    "odometer:double, total_voltage:double, total_current:double, soc:double, "
-    "insulation_r:int, dc_status:int>, "
-    "motors array<struct<seq:int, status:int, rpm:double, torque:double, temp:double, "
-    "ctrl_temp:double, bus_vol:double, bus_curr:double>>, "
-    "location struct<lon:double, lat:double, alt:double, heading:double, gps_status:int>, "
-    "bms struct<pack_vol:double, pack_curr:double, soc:double, sxh:double, max_vol_sys:int, "
-    "max_vol_code:int, max_vol:double, min_vol:double, max_temp:double, min_temp:double>, "
-    "cells array<struct<sys_seq:int, vol_list:array<double>>>, "
-    "temps array<struct<sys_seq:int, probe_list:array<double>>>, "
-    "alarm struct<max_level:int, alarm_bits:string, fault_codes:array<string>>, "
-    "charging struct<chg_vol:double, chg_curr:double, chg_temp:double>")
+# The other logs as terminals, chargers and the app send them (times in epoch ms).
+EVENT_LOG_DDL = {
+    "vehicle_sys": (
+        "common struct<vin:string, ts:bigint, msg_id:string>, event_type string, "
+        "login struct<iccid:string, proto_ver:string, sys_code:string, soft_ver:string>, "
+        "logout struct<serial_no:int, duration:int>, "
+        "error struct<err_code:int, err_msg:string, raw_log:string>"),
+    "safety_risk": (
+        "vin string, event_time bigint, risk_source string, risk_type string, "
+        "metrics struct<start_speed:double, end_speed:double, g_value:double, duration_ms:int, confidence:double>, "
+        "location struct<lat:double, lon:double, road_type:string>"),
+    "charging_session": (
+        "vin string, session_id string, station_id string, start_time bigint, end_time bigint, "
+        "start_soc double, end_soc double, energy_charged double, stop_reason int, "
+        "max_temp_during double, avg_curr double"),
+    "app_feedback": (
+        "user_id string, vin string, submit_time bigint, app_ver string, phone_model string, "
+        "feedback_type string, content string, media_urls array<string>, "
+        "geo_info struct<lat:double, lon:double, city:string>"),
+}
+
+# Where each of them has the vehicle, the time, what happened and a detail.
+_EVENT_FIELDS = {
+    "vehicle_sys": ("common.vin", "common.ts", "event_type", "login.soft_ver"),
+    "safety_risk": ("vin", "event_time", "risk_type", "location.road_type"),
+    "charging_session": ("vin", "start_time", "session_id", "station_id"),
+    "app_feedback": ("vin", "submit_time", "feedback_type", "content"),
+}
 
 PARTITION_DDL = "dt string, hr string"
 CORRUPT = "_corrupt_record"
@@ -64,7 +77,7 @@ def read_json_logs(spark: SparkSession, path: str, ddl: str, *,
     columns) and parsed with one ``from_json`` against the fixed schema.  With
     ``tolerate_malformed`` a line that is not valid JSON keeps its text in
     ``_corrupt_record`` instead of failing the load; :func:`malformed_counts`
-    and :func:`valid_rows` count and drop those lines.
+    counts those lines.
     """
     parts = ["dt", "hr"] if hourly else ["dt"]
     schema = StructType.fromDDL(ddl)
@@ -86,9 +99,19 @@ def malformed_counts(raw: DataFrame) -> DataFrame:
         F.count(F.when(bad, F.lit(1))).alias("malformed_dropped"))
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """The well-formed rows, without the corrupt-record column."""
-    return raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+def read_event_logs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line of the event logs under ``root``, a folder per log and ``dt``.
+
+    Every log is read with its declared schema.  Unlike telemetry, of which a
+    report more or less hardly matters, these logs must be complete: a malformed
+    line ends the load with an error.
+    """
+    parts = []
+    for log, (vin, time, label, detail) in _EVENT_FIELDS.items():
+        rows = read_json_logs(spark, f"{root}/{log}", EVENT_LOG_DDL[log], tolerate_malformed=False, hourly=False)
+        parts.append(rows.select(F.lit(log).alias("log"), F.col(vin).alias("vin"), F.timestamp_millis(time).alias("event_time"),
+                                 F.col(label).alias("label"), F.col(detail).alias("detail"), "dt"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_partitions(spark: SparkSession, root: str, day: str,

@@ -11,7 +11,7 @@ TABLES = (
     "vehicle_track", "risk_events", "charge_sessions", "biz_changes",
     "vehicle_master", "owner_links", "app_users", "charge_stations",
     "charge_piles", "vehicle_models", "fault_codes", "region_tree",
-    "vehicle_sys", "battery_pack", "supplier_info",
+    "vehicle_sys", "battery_pack", "supplier_info", "sim_card",
 )
 
 
