@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.llm import anomalies, decontamination, language, near_duplicates, packing, passages, repeated_bytes, secret_scan, token_lengths, web_archive
-from voltlake.llm.tables import bounded_sample, read_table, written
+from voltlake.llm.tables import even_sample, read_table, written
 from voltlake.session import new_work_dir
 
 # Documents from which labelled strings are taken for the secret models.
@@ -29,7 +29,7 @@ def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_models(docs: DataFrame) -> secret_scan.MarkovModels:
-    return secret_scan.train(written(secret_scan.labelled_strings(bounded_sample(docs, "doc_id", SECRET_SAMPLE)), "secret-strings"))
+    return secret_scan.train(written(secret_scan.labelled_strings(even_sample(docs, "doc_id", SECRET_SAMPLE)), "secret-strings"))
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,9 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document keeps without byte strings that occur elsewhere."""
-    return repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+    """What each document keeps without byte strings that occur elsewhere, and how many bytes that is."""
+    left = repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+    return left.withColumn("n_kept", F.col("n_bytes") - F.col("n_removed"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

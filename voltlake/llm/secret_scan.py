@@ -33,10 +33,23 @@ _CODE = np.full(256, START, np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _HEX = np.isin(np.arange(256), [ord(c) for c in "0123456789abcdef"])
 
+# Marks that join the words of an identifier.  They say nothing themselves, and
+# what follows one counts as the beginning of a word.
+_MARK = np.isin(np.arange(START + 1), [ALPHABET.index(c) for c in "+/_.=-"])
+
+# Weight of single characters against pairs, in pairs.
+PRIOR = 50
+
 # Shortest ordinary string that the models learn from.
 ORDINARY = 6
 
 
+def _before(code: np.ndarray) -> np.ndarray:
+    """The character that each one follows; START at the beginning of a word."""
+    before = np.append(START, code[:-1])
+    return np.where(_MARK[before], START, before)
+
+
 def pattern_spans(block: Block) -> dict[int, list[tuple[int, int, int]]]:
     """(start, kind, end) in bytes of each text that has a match of a fixed pattern."""
     found: dict[int, list[tuple[int, int, int]]] = {}
@@ -77,7 +90,7 @@ class MarkovModels:
         """Mean log-likelihood ratio per character of each string."""
         code = _CODE[block.data]
         sums = np.zeros(len(code) + 1)
-        np.cumsum(self.ratio[np.append(START, code[:-1]), code], out=sums[1:])
+        np.cumsum(self.ratio[_before(code), code], out=sums[1:])
         first = self.ratio[START, code[starts]]
         return (first + sums[ends] - sums[starts + 1]) / np.maximum(ends - starts, 1)
 
@@ -107,7 +120,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.array(batch.column(1).to_pylist(), bool)
         for block in blocks(batch.column(0)):
             code = _CODE[block.data]
-            before = np.append(START, code[:-1])
+            before = _before(code)
             before[block.bounds[:-1][np.diff(block.bounds) > 0]] = START
             label = np.repeat(random[block.first:block.first + block.rows], np.diff(block.bounds))
             pair, count = np.unique((label * size + before) * size + code, return_counts=True)
@@ -133,12 +146,16 @@ def train(labelled: DataFrame, mistakes: float = 1e-5) -> MarkovModels:
     """
     labelled = labelled.where("string is not null and random is not null")
     size = START + 1
-    counts = np.ones((2, size, size)) * 0.5
+    counts = np.zeros((2, size, size))
     for pair, n in labelled.mapInArrow(_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
         counts.reshape(-1)[pair] += n
-    likely = np.log(counts[:, :, :START] / counts[:, :, :START].sum(axis=2, keepdims=True))
+    # Rare pairs lean on how often their second character occurs at all.
+    pairs = counts[:, :, :START]
+    single = pairs.sum(axis=1, keepdims=True) + 1
+    likely = np.log((pairs + PRIOR * single / single.sum(axis=2, keepdims=True)) / (pairs.sum(axis=2, keepdims=True) + PRIOR))
     ratio = np.zeros((size, size))
     ratio[:, :START] = likely[1] - likely[0]
+    ratio[:, _MARK] = 0
     models = MarkovModels(ratio, 0.0)
     steps = labelled.mapInArrow(partial(_scored, models=models), "step bigint, random boolean").where("not random").groupBy("step").count().collect()
     total, above = sum(r["count"] for r in steps), 0
@@ -201,5 +218,8 @@ def _redact(batches: Iterator[pa.RecordBatch], models: MarkovModels | None, mark
 
 
 def redact(docs: DataFrame, models: MarkovModels | None, mark: str = "[secret]") -> DataFrame:
-    """The same rows and columns with every secret in ``text`` replaced by ``mark``."""
+    """The same rows and columns with every secret in ``text`` replaced by ``mark``.
+
+    A null or empty text stays as it is.
+    """
     return docs.mapInArrow(partial(_redact, models=models, mark=mark), docs.schema)

@@ -22,6 +22,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def even_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, picked evenly by a hash of ``key``.
+
+    The rows stay in their partitions.  Of a table that is larger, rows without
+    a key are left out.
+    """
+    total = df.select(key).count()
+    if total <= rows:
+        return df
+    parts = 1_000_000_000
+    return df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(parts)) < F.lit(int(parts * rows / total) + 1)))
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, picked evenly by a hash of ``key``."""
     total = df.select(key).count()
