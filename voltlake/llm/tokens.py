@@ -3,11 +3,13 @@
 The tokenizer drops white space, folds case and never joins text across a
 space, so the ids of a text are those of its pieces in order.  A piece is a
 run without ASCII white space, cut further where an ASCII letter or digit
-meets an ASCII mark: the tokenizer always separates these as well.
+meets an ASCII mark: the tokenizer always separates these as well.  Reserved
+tokens written out in a text, such as an end mark, are pieces of their own.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 
 import numpy as np
@@ -42,7 +44,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.reserved = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.forget()
@@ -53,6 +55,8 @@ class WordEncoder:
         self.ends = array("Q", [0])
 
     def _encode(self, word: str) -> list[int]:
+        if word in self.reserved:
+            return [self.reserved[word]]
         if word.isascii() and word.isalpha():
             return [t.id for t in self.model.tokenize(word.lower())]
         lower = word.lower()
@@ -60,11 +64,23 @@ class WordEncoder:
             return [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, lower.encode())))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def reserved_spans(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the reserved tokens that the texts write out."""
+        raw, names = block.data.tobytes(), [name.encode() for name in self.reserved]
+        names = [re.escape(name) for name in sorted(names, key=len, reverse=True) if name in raw]
+        found = np.array([m.span() for m in re.finditer(b"|".join(names), raw)] if names else [], np.int64).reshape(-1, 2)
+        return tuple(found[block.row_of(found[:, 0]) == block.row_of(found[:, 1] - 1)].T)
+
     def pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data = block.data
         starts, ends = block.runs(~SPACE[data])
         mark, plain = _MARK[data], _PLAIN[data]
         cut = np.flatnonzero((plain[:-1] & mark[1:]) | (mark[:-1] & plain[1:])) + 1
+        first, last = self.reserved_spans(block)
+        if len(first):
+            cut = cut[np.searchsorted(first, cut) == np.searchsorted(last, cut, side="right")]
+            edges = np.union1d(first, last)
+            cut = np.union1d(cut, edges[~np.isin(edges, starts) & ~np.isin(edges, ends)])
         cut = cut[~np.isin(cut, block.bounds)] if len(cut) else cut
         starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
         return starts, ends, block.row_of(starts)
