@@ -3,7 +3,9 @@
 One pass counts words, symbols, repeated lines and repeated passages of every
 text.  Documents that break a fixed rule fail.  The others are judged by an
 isolation forest: random splits of the statistics separate unusual documents
-in few steps.  Labelled documents set how short a path is too short.
+in few steps.  It sees how far each statistic lies outside the range of good
+labelled documents, so harmless variety isolates nothing.  Labelled documents
+also set how short a path is too short.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ WINDOW = 8
 _has = lambda chars: np.isin(np.arange(256), [ord(c) for c in chars])
 _SYMBOL = _has("#*$%&|<>")
 _UPPER = _has("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_DIGIT = _has("0123456789")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# What the forest splits on: symbols and capitals among the characters, and words that repeat the one before.
-SHARES = ("symbols", "capitals", "again")
+# What the forest splits on: symbols, capitals and digits among the characters, words that repeat the one before, repeated
+# lines among the lines, words of repeated passages among the words, and the length of words, in doublings of five characters.
+SHARES = ("symbols", "capitals", "digits", "again", "dup_lines", "repeats", "word_length")
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
@@ -72,7 +76,9 @@ def profile(block: Block) -> dict[str, np.ndarray]:
     of_chars, of_words = np.maximum(chars, 1), np.maximum(n_words, 1)
     return {
         "n_words": n_words, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": dup_lines, "n_repeat_words": repeat_words,
-        "symbols": symbols / of_chars, "capitals": block.marked(_UPPER[data]) / of_chars, "again": next_same / of_words}
+        "symbols": symbols / of_chars, "capitals": block.marked(_UPPER[data]) / of_chars, "digits": block.marked(_DIGIT[data]) / of_chars,
+        "again": next_same / of_words, "dup_lines": dup_lines / np.maximum(n_lines, 1), "repeats": repeat_words / of_words,
+        "word_length": np.log2(of_chars / of_words / 5)}
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +102,25 @@ def statistics(docs: DataFrame) -> DataFrame:
 
 
 class IsolationForest:
-    """Trees of random splits; ``scores`` is near 1 for rows that few splits isolate."""
+    """Trees of random splits; ``scores`` is near 1 for rows that few splits isolate.
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 3):
+    ``usual`` has the lowest and the highest ordinary value of each column.
+    """
+
+    def __init__(self, rows: np.ndarray, usual: np.ndarray | None = None, trees: int = 100, sample: int = 256, seed: int = 3):
         rng = np.random.default_rng(seed)
+        self.usual = np.zeros((2, rows.shape[1])) if usual is None else usual
+        rows = self._beyond(rows)
         self.sample = max(2, min(sample, len(rows)))
         self.trees = []
         for _ in range(trees if len(rows) else 0):
             self.trees.append(self._grow(rows[rng.choice(len(rows), self.sample, replace=len(rows) < self.sample)], rng))
 
+    def _beyond(self, rows: np.ndarray) -> np.ndarray:
+        """How far each value lies above (positive) or below (negative) the ordinary ones."""
+        low, high = self.usual
+        return np.maximum(rows - high, 0) + np.minimum(rows - low, 0)
+
     @staticmethod
     def expected(n: np.ndarray | float) -> np.ndarray:
         """Mean path length of an unsuccessful search among n rows."""
@@ -131,7 +147,7 @@ class IsolationForest:
         return tuple(np.array(c) for c in zip(*nodes))
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        depth = np.zeros(len(rows))
+        rows, depth = self._beyond(rows), np.zeros(len(rows))
         for feature, cut, left, right, path in self.trees:
             node = np.zeros(len(rows), np.int64)
             while True:
@@ -160,10 +176,17 @@ def scored(stats: DataFrame, forest: IsolationForest) -> DataFrame:
     return stats.mapInArrow(partial(_score, forest=forest), f"{kinds}, anomaly double")
 
 
-def grow_forest(stats: DataFrame, rows: int = 20_000) -> IsolationForest:
+def usual_range(good: DataFrame, outside: float = 0.005) -> np.ndarray | None:
+    """The range of each statistic of good documents, but for a share ``outside`` at either end; None without rows."""
+    ends = [F.percentile_approx(k, [outside, 1 - outside], 10_000).alias(k) for k in SHARES]
+    found = good.agg(*ends).first()
+    return np.array([found[k] for k in SHARES]).T if found[0] else None
+
+
+def grow_forest(stats: DataFrame, usual: np.ndarray | None = None, rows: int = 20_000) -> IsolationForest:
     """A forest over at most ``rows`` documents, drawn evenly from the table."""
     sample = bounded_sample(stats, "doc_id", rows).select(*SHARES).toArrow().to_batches()
-    return IsolationForest(np.concatenate([_matrix(b) for b in sample] or [np.zeros((0, len(SHARES)))]))
+    return IsolationForest(np.concatenate([_matrix(b) for b in sample] or [np.zeros((0, len(SHARES)))]), usual)
 
 
 def calibrate(labelled: DataFrame, lost: float = 0.02) -> float:

@@ -87,9 +87,10 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of each document and whether to keep it."""
     stats = written(anomalies.statistics(read_table(spark, folder, "documents")), "document-statistics")
     failed = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
-    forest = anomalies.grow_forest(stats)
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").cast("bigint"), "quality").where("quality is not null")
-    limit = anomalies.calibrate(anomalies.scored(stats.where(f"not ({failed})").join(labels, "doc_id"), forest))
+    labelled = written(stats.where(f"not ({failed})").join(labels, "doc_id"), "labelled-statistics")
+    forest = anomalies.grow_forest(stats, anomalies.usual_range(labelled.where("quality = 1")))
+    limit = anomalies.calibrate(anomalies.scored(labelled, forest))
     out = anomalies.scored(stats, forest).withColumn("base_failed", F.expr(failed))
     return out.select("doc_id", *anomalies.COUNTS, "base_failed", (~F.col("base_failed") & (F.col("anomaly") < limit)).alias("kept"), "anomaly")
 
