@@ -1,7 +1,7 @@
 """Benchmark items in training texts, also with other numbers, names and units.
 
 Texts and items are reduced to templates: numbers, names and units become typed
-placeholders.  Windows of template words are looked up in the benchmark's.  A
+placeholders.  Windows of template words are joined with the benchmark's by hash.  A
 match counts only if the placeholders are filled consistently, that is, if each
 value of the item stands for one value in the text throughout.  A text can hold an
 item several times with other values, so each occurrence is judged by itself.
@@ -10,22 +10,23 @@ A run of words copied unchanged counts however long the item is.  Items whose
 windows say too little, because they are short or mostly numbers and names, are
 looked up by their exact words.
 
-The benchmark's windows travel to the tasks in parts of a fixed size, so a
-benchmark of any size works; texts are never shuffled.
+The benchmark's windows are a table.  Texts are read once, and only windows that
+may be in that table, by a bitmap of fixed size, leave the task that reads them.
+Neither texts nor the benchmark pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.llm.tables import written
 from voltlake.llm.text_blocks import LOWER_VALUES, Block, Spans, blocks, mix
 
 WINDOW = 8
@@ -37,8 +38,10 @@ SHARE = 0.3
 COPIED = 25
 # Items of fewer words are ordinary phrases in other texts: only a text without any other word holds them.
 PHRASE = 3
-# Benchmark characters looked up in one pass over the texts.
-PART = 32_000_000
+# Bits of the map of benchmark windows (4 MB).  A benchmark of many millions of windows fills it, and more windows are joined.
+BITS = 1 << 25
+# Bits in one row of Spark's bitmap aggregate.
+BUCKET = 1 << 15
 
 UNITS = ("mm cm m km mi ft in yd inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer kilometers "
          "mg g kg lb oz gram grams kilogram kilograms pound pounds ounce ounces ton tons ml l litre litres liter liters gallon gallons "
@@ -90,6 +93,13 @@ class Template:
         at = np.flatnonzero(self.row[length - 1:] == self.row[:max(len(self.row) - length + 1, 0)])
         return at, self.exact.hash(at, at + length)
 
+    def slots(self, at: np.ndarray) -> pa.Array:
+        """For every window, the words that fill its placeholders."""
+        inside = at[:, None] + np.arange(WINDOW)
+        slot = self.slot[inside]
+        ends = np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(self.words[inside][slot].view(np.int64)))
+
 
 _units: list[np.ndarray] = []
 
@@ -102,113 +112,101 @@ def _unit_hashes() -> np.ndarray:
     return _units[0]
 
 
-class LeakIndex:
-    """Template windows of benchmark items, by hash."""
+def _exact(keys: np.ndarray) -> np.ndarray:
+    """Keys of exact runs, apart from those of template windows."""
+    return mix(keys + np.uint64(1))
+
+
+ITEM_WINDOWS = "item bigint, total bigint, key bigint, place int, item_slots array<bigint>, length int"
+TEXT_WINDOWS = "doc_id bigint, text_key bigint, key bigint, at int, slots array<bigint>"
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.places: dict[int, list[tuple[int, int, int, list[int]]]] = defaultdict(list)
-        self.items, self.totals = [i for i, _ in items], np.zeros(len(items), np.int64)
-        copies, holders, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
-        for block in blocks(pa.array([t for _, t in items], pa.string())):
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = batch.column(0).to_numpy()
+        for block in blocks(batch.column(1)):
             template = Template(block)
             at, keys = template.windows()
-            begin = np.searchsorted(template.row, template.row[at])
-            for a, key, place in zip(at.tolist(), keys.tolist(), (at - begin).tolist()):
-                item = block.first + int(template.row[a])
-                self.places[key].append((item, int(self.totals[item]), place, template.words[a:a + WINDOW].tolist()))
-                self.totals[item] += 1
+            row = template.row[at]
+            total = np.bincount(row, minlength=block.rows)
             # Exact runs of long items, and the whole of those without windows or with equal ones, whose values can't be told apart.
-            size, total = np.bincount(template.row, minlength=block.rows), self.totals[block.first:block.first + block.rows]
-            _, first = np.unique(keys ^ mix(template.row[at].astype(np.uint64)), return_index=True)
-            size[(size <= COPIED) & (total > 0) & (np.bincount(template.row[at[first]], minlength=block.rows) == total)] = 0
+            size = np.bincount(template.row, minlength=block.rows)
+            _, first = np.unique(keys ^ mix(row.astype(np.uint64)), return_index=True)
+            size[(size <= COPIED) & (total > 0) & (np.bincount(row[first], minlength=block.rows) == total)] = 0
             size = np.minimum(size, COPIED)
+            found = [(row, keys, pa.array(at - np.searchsorted(template.row, row), pa.int32()), template.slots(at), 0)]
             for length in np.unique(size[size > 0]).tolist():
                 at, keys = template.runs(length)
                 own = size[template.row[at]] == length
-                copies.append(keys[own])
-                holders.append(block.first + template.row[at[own]])
-                lengths.add(length)
-        keys, holder = np.concatenate(copies), np.concatenate(holders)
-        order = np.argsort(keys, kind="stable")
-        self.copies, self.holders, self.lengths = keys[order], holder[order], sorted(lengths)
-        self.copied = np.zeros(1 << 22, bool)
-        self.copied[keys & np.uint64(len(self.copied) - 1)] = True
-        self.places = dict(self.places)
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[np.array(list(self.places), np.uint64) & np.uint64(len(self.seen) - 1)] = True
-
-    def find_copies(self, template: Template) -> set[tuple[int, int]]:
-        """Each text and item that share a run of exact words."""
-        out, words = set(), np.bincount(template.row)
-        for length in self.lengths:
-            at, keys = template.runs(length)
-            maybe = self.copied[keys & np.uint64(len(self.copied) - 1)]
-            if length < PHRASE:
-                maybe &= words[template.row[at]] == length
-            at, keys = at[maybe], keys[maybe]
-            first, last = np.searchsorted(self.copies, keys), np.searchsorted(self.copies, keys, side="right")
-            for k in np.flatnonzero(last > first).tolist():
-                out.update((int(template.row[at[k]]), item) for item in self.holders[first[k]:last[k]].tolist())
-        return out
-
-    def find(self, template: Template) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
-        """Each text and item that share windows, with (windows found, values replaced, values in conflict) of every occurrence."""
-        at, keys = template.windows()
-        maybe = np.flatnonzero(self.seen[keys & np.uint64(len(self.seen) - 1)])
-        met = defaultdict(list)
-        for a, key in zip(at[maybe].tolist(), keys[maybe].tolist()):
-            for item, number, place, words in self.places.get(key, ()):
-                met[int(template.row[a]), item].append((a - place, a, number, words))
-        for (row, item), matches in met.items():
-            matches.sort(key=lambda x: x[0])
-            # Words put in or left out move the rest of an occurrence a little; another occurrence begins further on.
-            cuts = [k for k in range(1, len(matches)) if matches[k][0] - matches[k - 1][0] >= WINDOW]
-            parts = [matches[a:b] for a, b in zip([0, *cuts], [*cuts, len(matches)])]
-            # An item can also be spread over the text, with other text in between.
-            yield row, item, [self._filled(template, part) for part in (parts + [matches] if cuts else parts)]
-
-    @staticmethod
-    def _filled(template: Template, matches: list[tuple[int, int, int, list[int]]]) -> tuple[int, int, int]:
-        pairs = {(w, v) for _, a, _, words in matches
-                 for w, v, slot in zip(words, template.words[a:a + WINDOW].tolist(), template.slot[a:a + WINDOW]) if slot}
-        return len({number for _, _, number, _ in matches}), sum(w != v for w, v in pairs), len(pairs) - len({w for w, _ in pairs})
-
-    def leaks(self, block: Block) -> list[tuple[int, int, int, int]]:
-        """(text, item, windows found, values replaced) of the fullest occurrence that is a copy or has a good part of the item, filled consistently."""
-        template = Template(block)
-        copies, out = self.find_copies(template), []
-        for row, item, occurrences in self.find(template):
-            copy = (row, item) in copies
-            held = [(-found, changed) for found, changed, conflicts in occurrences
-                    if copy or found >= SHARE * self.totals[item] and 4 * conflicts <= found]
-            if held:
-                found, changed = min(held)
-                out.append((row, item, -found, changed))
-                copies.discard((row, item))
-        return out + [(row, item, 0, 0) for row, item in sorted(copies)]
-
-
-def leak_indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """Indexes of the whole benchmark, each over at most about ``PART`` characters of items."""
-    rows = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), "text")
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-size // PART)
-    for k in range(parts):
-        own = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k) if parts > 1 else rows
-        yield benchmark.sparkSession.sparkContext.broadcast(LeakIndex([tuple(r) for r in own.orderBy("item_id", "text").collect()]))
-
-
-def _find(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
-    known = index.value
+                at = at[own]
+                found.append((template.row[at], _exact(keys[own]), pa.nulls(len(at), pa.int32()), pa.nulls(len(at), pa.list_(pa.int64())), length))
+            for row, keys, place, slots, length in found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(items[block.first + row]), pa.array(total[row], pa.int64()), pa.array(keys.view(np.int64)), place, slots,
+                     pa.array(np.full(len(row), length, np.int32))], names=["item", "total", "key", "place", "item_slots", "length"])
+
+
+def _text_windows(batches: Iterator[pa.RecordBatch], known: Broadcast, lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    bits = known.value
+    def maybe(keys: np.ndarray) -> np.ndarray:
+        bit = keys & np.uint64(BITS - 1)
+        return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     for batch in batches:
-        docs = batch.column(0).to_pylist()
-        for block in blocks(batch.column(1)):
-            rows = [(docs[block.first + row], known.items[item], found, int(known.totals[item]), changed) for row, item, found, changed in known.leaks(block)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5,
-                                             names=["doc_id", "item_id", "windows_found", "windows_total", "values_replaced"])
-
-
-LEAKS = "doc_id bigint, item_id bigint, windows_found bigint, windows_total bigint, values_replaced bigint"
+        for block in blocks(batch.column(2)):
+            template = Template(block)
+            at, keys = template.windows()
+            held = maybe(keys)
+            found = [(at[held], keys[held], template.slots(at[held]))]
+            words = np.bincount(template.row, minlength=block.rows)
+            for length in lengths:
+                at, keys = template.runs(length)
+                keys = _exact(keys)
+                held = maybe(keys)
+                if length < PHRASE:
+                    held &= words[template.row[at]] == length
+                found.append((at[held], keys[held], pa.nulls(int(held.sum()), pa.list_(pa.int64()))))
+            for at, keys, slots in found:
+                row = pa.array(block.first + template.row[at])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(keys.view(np.int64)), pa.array(at, pa.int32()), slots],
+                    names=["doc_id", "text_key", "key", "at", "slots"])
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per text and item that it holds; ``text_key`` tells texts of one ``doc_id`` apart."""
+    spark = docs.sparkSession
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
+    items = items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item"))
+    windows = written(items.select("item", "text").mapInArrow(_item_windows, ITEM_WINDOWS), "benchmark-windows")
+    bits = np.zeros(BITS // 8, np.uint8)
+    bit = F.col("key").bitwiseAND(F.lit(BITS - 1)) + 1
+    for r in windows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
+        bits[(r["bucket"] - 1) * BUCKET // 8:r["bucket"] * BUCKET // 8] = np.frombuffer(r["bits"], np.uint8)
+    lengths = sorted(r[0] for r in windows.where("length > 0").select("length").distinct().collect())
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(F.col("text").cast("string")), F.col("text").cast("string"))
+    found = texts.mapInArrow(partial(_text_windows, known=spark.sparkContext.broadcast(bits), lengths=lengths), TEXT_WINDOWS)
+
+    # Words put in or left out move the rest of an occurrence a little; another occurrence begins further on.
+    pair = ["doc_id", "text_key", "item"]
+    by_place = Window.partitionBy(*pair).orderBy("shift", "at")
+    shift = F.col("at") - F.col("place")
+    met = found.join(windows, "key").withColumn("shift", shift)
+    met = met.withColumn("begins", (F.col("shift") - F.lag("shift").over(by_place) >= WINDOW).cast("int"))
+    met = met.withColumn("occurrence", F.coalesce(F.sum("begins").over(by_place), F.lit(0)))
+    met = met.withColumn("copied", F.max(F.col("length") > 0).over(Window.partitionBy(*pair)))
+    # An item can also be spread over the text, with other text in between: all windows together are judged too.
+    parts = met.withColumn("occurrence", F.explode(F.array("occurrence", F.lit(-1))))
+    judged = parts.groupBy(*pair, "total", "copied", "occurrence").agg(
+        F.count_distinct("place").alias("windows"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
+    judged = judged.select(
+        *pair, "total", "copied", "windows", F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).alias("replaced"),
+        (F.size("values") - F.size(F.array_distinct("values.item_slots"))).alias("conflicts"))
+    held = judged.where((F.col("copied") | (F.col("windows") >= SHARE * F.col("total")) & (4 * F.col("conflicts") <= F.col("windows"))))
+    best = held.groupBy(*pair, "total").agg(F.max(F.struct("windows", (-F.col("replaced")).alias("kept"))).alias("best"))
+    return best.join(items.select("item", "item_id"), "item").select(
+        "doc_id", "text_key", "item_id", F.col("best.windows").alias("windows_found"), F.col("total").alias("windows_total"),
+        (-F.col("best.kept")).cast("bigint").alias("values_replaced"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -217,26 +215,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``values_replaced`` counts the item's numbers, names and units that differ
     in the text.  An item found only by its exact words has no windows.  An item of
     one or two words is reported for texts that consist of it.  Null texts and ids, and
-    extra columns, are allowed.  Repeated documents are reported each time.  An empty table on either side gives no rows.
+    extra columns, are allowed.  Repeated rows, of documents or items, are reported once.
+    An empty table on either side gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    out = docs.sparkSession.createDataFrame([], LEAKS)
-    for k, index in enumerate(leak_indexes(benchmark)):
-        found = rows.mapInArrow(partial(_find, index=index), LEAKS)
-        out = out.unionByName(found) if k else found
-    return out
-
-
-def _clean(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = np.ones(len(batch), bool)
-        for block in blocks(batch.column(batch.schema.get_field_index("text"))):
-            keep[[block.first + x[0] for x in index.value.leaks(block)]] = False
-        yield batch.filter(pa.array(keep))
+    return _leaks(docs, benchmark).drop("text_key")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for index in leak_indexes(benchmark):
-        docs = docs.mapInArrow(partial(_clean, index=index), docs.schema)
-    return docs
+    """The documents that hold no benchmark item, with all their columns.
+
+    Null texts hold none.  Repeated rows are kept or dropped together.
+    """
+    leaks = written(_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id"), "text_key").distinct(), "leaking-texts")
+    same = docs["doc_id"].cast("bigint").eqNullSafe(leaks["leaking_id"]) & (F.xxhash64(docs["text"].cast("string")) == leaks["text_key"])
+    return docs.join(leaks, same, "left_anti")
