@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +114,19 @@ def test_online_time_is_split_at_midnight(spark):
     assert out == {"01": (1, 0, 0, 360.0, 25.0), "02": (0, 0, 0, 1440.0, 100.0), "03": (1, 2, 1, 420.0, 420 / 14.4)}
 
 
+def test_overlapping_connections_count_once(spark):
+    """Connections inside, across and after others, over many hours, against the set of minutes that they cover."""
+    rng, begin = random.Random(7), dt.datetime(2026, 3, 1)
+    rows, covered = [], set()
+    for _ in range(120):
+        vin, end, minutes = rng.choice("vw"), rng.randint(700, 9000), rng.choice([3, 20, 90, 650])
+        rows.append((vin, begin + dt.timedelta(minutes=end), "LOGOUT", minutes * 60))
+        covered |= {(vin, m // 1440 + 1, m) for m in range(end - minutes, end)}
+    events = spark.createDataFrame(rows, "vin string, event_time timestamp, event_type string, duration int")
+    found = {(r["vin"], int(r["stat_date"][-2:])): round(r["online_minutes"]) for r in pipeline.terminal_online_rate(events).collect() if r["online_minutes"]}
+    assert found == Counter((vin, day) for vin, day, _ in covered)
+
+
 def test_newest_repair_order_counts(spark):
     def order(ts, kind, key, end, parts, cost):
         data = (f'{{"order_id": "{key}", "vin": "v", "repair_start_time": 1772400000, "repair_end_time": {end}, '

@@ -113,6 +113,25 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .drop("_off", _SPLIT))
 
 
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+               value: str, split: Column, out: str) -> DataFrame:
+    """Largest ``value`` among the rows before each row, within ``keys`` by ``order``.
+
+    Null without an earlier row.  ``split`` must be monotone in ``order``; each
+    split takes the largest value of earlier ones from a small per-split table.
+    """
+    keys, order = list(keys), list(order)
+    base = df.withColumn(_SPLIT, split)
+    w = (Window.partitionBy(*keys, _SPLIT).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    wb = (Window.partitionBy(*keys).orderBy(_SPLIT)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (base.groupBy(*keys, _SPLIT).agg(F.max(value).alias("_top"))
+               .select(*keys, _SPLIT, F.max("_top").over(wb).alias("_carry")))
+    return (base.withColumn(out, F.max(value).over(w)).join(carried, [*keys, _SPLIT], "left")
+            .withColumn(out, F.greatest(out, "_carry")).drop("_carry", _SPLIT))
+
+
 def rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str,
               split: Column) -> DataFrame:
     """SQL ``rank()`` of ``value`` (highest first) within ``group``.

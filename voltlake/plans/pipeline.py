@@ -6,9 +6,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.operators.ordered import max_before, time_split, with_neighbour
 from voltlake.operators.temporal import fold_day_into_latest, merge_latest
 from voltlake.plans import facts, summaries
 from voltlake.sources import changes
@@ -146,15 +147,14 @@ def terminal_connections(events: DataFrame) -> DataFrame:
     """
     edges = (events.where("event_type in ('LOGIN', 'LOGOUT') and vin is not null and event_time is not null")
              .select("vin", "event_time", "event_type", "duration").distinct())
-    order = Window.partitionBy("vin").orderBy("event_time", "event_type")
-    login = F.when(F.lag("event_type").over(order) == "LOGIN", F.lag("event_time").over(order))
+    edges = with_neighbour(edges, ["vin"], ["event_time", "event_type"], ["event_time", "event_type"], time_split(F.col("event_time")))
+    login = F.when(F.col("prev_event_type") == "LOGIN", F.col("prev_event_time"))
     known = F.col("event_time") - F.make_dt_interval(secs=F.col("duration"))
     spans = (edges.withColumn("start", F.when(F.col("duration") > 0, known).otherwise(login))
              .where("event_type = 'LOGOUT' and start is not null")
              .select("vin", "start", F.col("event_time").alias("end")))
-    before = Window.partitionBy("vin").orderBy("end", "start").rowsBetween(Window.unboundedPreceding, -1)
-    return (spans.withColumn("start", F.greatest("start", F.max("end").over(before)))
-            .where("start < end"))
+    spans = max_before(spans, ["vin"], ["start", "end"], "end", time_split(F.col("start")), "covered")
+    return spans.select("vin", F.greatest("start", "covered").alias("start"), "end").where("start < end")
 
 
 def terminal_online_rate(events: DataFrame) -> DataFrame:
